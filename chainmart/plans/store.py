@@ -152,4 +152,4 @@ def serial_ids(new_rows: DataFrame, stored: DataFrame, key: str, id_col: str) ->
     joined = new_rows.drop(id_col).join(known, key, "left")
     fresh = F.row_number().over(Window.partitionBy(F.col("_known").isNull()).orderBy(key))
     assigned = F.coalesce(F.col("_known"), F.lit(top) + fresh).cast("int")
-    return joined.withColumn(id_col, assigned).drop("_known")
+    return joined.withColumn(id_col, assigned).select(*new_rows.columns)

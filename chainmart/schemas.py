@@ -103,22 +103,22 @@ INPUTS = {
 
 # Stored tables, columns in declared order.
 BLOCK_PRICE = T.StructType([
-    T.StructField("block", T.IntegerType(), False),
+    T.StructField("block", T.IntegerType()),
     T.StructField("size", T.IntegerType()),
     T.StructField("gas_limit_wei", T.IntegerType()),
     T.StructField("gas_used_wei", T.IntegerType()),
     T.StructField("transaction_count", T.IntegerType()),
     T.StructField("base_fee_per_gas_gwei", T.DecimalType(16, 9)),
     T.StructField("burned_eth", T.DecimalType(16, 9)),
-    T.StructField("block_timestamp", T.TimestampType(), False),
+    T.StructField("block_timestamp", T.TimestampType()),
     T.StructField("static_rewards_eth", T.ShortType()),
     T.StructField("validator_withdrawals_eth", T.DecimalType(16, 9)),
-    T.StructField("price", T.DecimalType(16, 8), False),
+    T.StructField("price", T.DecimalType(16, 8)),
 ])
 
 MINUTE_ACTIVITY = T.StructType([
-    T.StructField("minute_group_id", T.StringType(), False),
-    T.StructField("block_timestamp", T.TimestampType(), False),
+    T.StructField("minute_group_id", T.StringType()),
+    T.StructField("block_timestamp", T.TimestampType()),
     T.StructField("avg_gas_price_gwei", T.DecimalType(32, 16)),
     T.StructField("tx_count", T.IntegerType()),
     T.StructField("tx_fees_eth", T.DecimalType(32, 16)),
@@ -127,8 +127,8 @@ MINUTE_ACTIVITY = T.StructType([
 ])
 
 MODEL_INPUT = T.StructType([
-    T.StructField("model_input_id", T.IntegerType(), False),
-    T.StructField("block_timestamp", T.TimestampType(), False),
+    T.StructField("model_input_id", T.IntegerType()),
+    T.StructField("block_timestamp", T.TimestampType()),
     T.StructField("volume_usd", T.DecimalType(32, 12)),
     T.StructField("tx_count", T.LongType()),
     T.StructField("senkou_span_sub", T.DecimalType(32, 16)),
@@ -136,9 +136,9 @@ MODEL_INPUT = T.StructType([
 ])
 
 MODEL_PREDICTION = T.StructType([
-    T.StructField("model_prediction_id", T.IntegerType(), False),
-    T.StructField("block_timestamp", T.TimestampType(), False),
-    T.StructField("predict_result", T.DecimalType(16, 8), False),
+    T.StructField("model_prediction_id", T.IntegerType()),
+    T.StructField("block_timestamp", T.TimestampType()),
+    T.StructField("predict_result", T.DecimalType(16, 8)),
 ])
 
 STORED = {
