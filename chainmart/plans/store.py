@@ -111,6 +111,8 @@ class StoredTable:
         token = token or uuid.uuid4().hex
         stage = f"{self.path}.staging/{token}"
         if not path_exists(self.spark, f"{stage}/_SUCCESS"):
+            if new.isEmpty():
+                return
             if self.exists():
                 old = self._raw()
                 if self.partition_by is not None:

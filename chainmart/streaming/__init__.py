@@ -1,0 +1 @@
+"""Structured Streaming jobs: enrichment join, paced ingest, live rollups."""
