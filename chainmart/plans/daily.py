@@ -26,7 +26,7 @@ from chainmart import schemas
 from chainmart.functions import chain
 from chainmart.operators import activity, candles, checks, features, scoring
 from chainmart.plans import batch
-from chainmart.plans.store import StoredTable, serial_ids
+from chainmart.plans.store import KeyClash, StoredTable, next_serial_id, path_exists
 from chainmart.plans.tables import (block_price_table, minute_table, model_input_table,
                                     model_prediction_table)
 from chainmart.session import new_run_dir
@@ -73,13 +73,24 @@ def minute_step(spark: SparkSession, tx: DataFrame, as_of: dt.date, stores: Dail
     """Roll up the day before ``as_of`` and append it to the minute table.
 
     Fails on an empty day, and refuses the whole load if any minute is already stored.
+    The day's minutes all fall in the day's partition, so only that partition is
+    checked and written.
     """
     day = as_of - dt.timedelta(days=1)
     rows = activity.minute_activity_for_day(tx, day).collect()
     if not rows:
         raise StepFailed(f"no transactions on {day}")
-    stores.minutes.append_new(_frame(spark, rows, schemas.MINUTE_ACTIVITY))
-    return _frame(spark, rows, schemas.MINUTE_ACTIVITY)
+    frame = _frame(spark, rows, schemas.MINUTE_ACTIVITY)
+    table = stores.minutes
+    if path_exists(spark, table.partition_path(day)):
+        stored = {r["minute_group_id"] for r in table.read_partition(day).select("minute_group_id").collect()}
+        clash = stored & {r["minute_group_id"] for r in rows}
+        if clash:
+            raise KeyClash(f"minutes of {day} already stored: {sorted(clash)[:3]}")
+        table.merge(frame, touched=[day])
+    else:
+        table.append_partition(frame, day)
+    return frame
 
 
 def feature_row_for_day(block_price: DataFrame, minutes: DataFrame, as_of: dt.date) -> DataFrame:
@@ -112,10 +123,12 @@ def feature_step(spark: SparkSession, block_price: DataFrame, minutes: DataFrame
     rows = feature_row_for_day(block_price, minutes, as_of).limit(2).collect()
     if len(rows) != 1:
         raise StepFailed(f"feature job for {as_of - dt.timedelta(days=1)} gave {len(rows)} rows, not 1")
-    row = serial_ids(_frame(spark, rows, schemas.MODEL_INPUT), stores.features.read(),
-                     "block_timestamp", "model_input_id").collect()
-    stores.features.merge(_frame(spark, row, schemas.MODEL_INPUT))
-    return _frame(spark, row, schemas.MODEL_INPUT)
+    row = rows[0].asDict()
+    row["model_input_id"] = next_serial_id(stores.features.read(), "block_timestamp", row["block_timestamp"],
+                                           "model_input_id")
+    frame = _frame(spark, [row], schemas.MODEL_INPUT)
+    stores.features.merge(frame)
+    return frame
 
 
 def prediction_for_day(model_input: DataFrame, as_of: dt.date, scaler: scoring.AffineScaler,
@@ -135,18 +148,22 @@ def prediction_step(spark: SparkSession, model_input: DataFrame, as_of: dt.date,
     rows = prediction_for_day(model_input, as_of, scaler, model).collect()
     if len(rows) != 1:
         raise StepFailed(f"fewer than {scoring.SEQUENCE_ROWS} complete feature rows before {as_of}")
-    row = serial_ids(_frame(spark, rows, schemas.MODEL_PREDICTION), stores.predictions.read(),
-                     "block_timestamp", "model_prediction_id").collect()
-    stores.predictions.merge(_frame(spark, row, schemas.MODEL_PREDICTION))
-    return _frame(spark, row, schemas.MODEL_PREDICTION)
+    row = rows[0].asDict()
+    row["model_prediction_id"] = next_serial_id(stores.predictions.read(), "block_timestamp",
+                                                row["block_timestamp"], "model_prediction_id")
+    frame = _frame(spark, [row], schemas.MODEL_PREDICTION)
+    stores.predictions.merge(frame)
+    return frame
 
 
 def run_day(spark: SparkSession, base_dir: str, as_of: dt.date, stores: DailyStores,
-            scaler: scoring.AffineScaler, model: scoring.LinearModel, check_fresh: bool = True) -> DataFrame:
+            scaler: scoring.AffineScaler, model: scoring.LinearModel, check_fresh: bool = True,
+            block_price: DataFrame | None = None) -> DataFrame:
     """One scheduled run for ``as_of``; raises :class:`StepFailed` at the first failed step.
 
-    Reads the stored block_price table (kept current by the enrichment stream) and the
-    transaction source; writes the minute, feature and prediction tables.
+    Reads the stored block_price table (kept current by the enrichment stream; pass
+    ``block_price`` to reuse one already opened) and the transaction source; writes the
+    minute, feature and prediction tables.
     """
     tx = src.rollup_transactions(spark, base_dir)
     if check_fresh:
@@ -155,7 +172,9 @@ def run_day(spark: SparkSession, base_dir: str, as_of: dt.date, stores: DailySto
         if not fresh["ready"]:
             raise StepFailed(f"transaction source not fresh for {as_of}: latest ingest {fresh['latest_ingest']}")
     minute_step(spark, tx, as_of, stores)
-    feature_step(spark, stores.block_price.read(), stores.minutes.read(), as_of, stores)
+    day = as_of - dt.timedelta(days=1)
+    bp = block_price if block_price is not None else stores.block_price.read()
+    feature_step(spark, bp, stores.minutes.read_partition(day), as_of, stores)
     return prediction_step(spark, stores.features.read(), as_of, scaler, model, stores)
 
 
@@ -228,7 +247,7 @@ def run_daily_batch(spark: SparkSession, base_dir: str, as_of: dt.date | None =
     scaler, model = batch.load_scoring(spark, base_dir)
     try:
         return run_day(spark, base_dir, as_of, stores, scaler, model)
-    except StepFailed:
+    except (StepFailed, KeyClash):
         return spark.createDataFrame([], schemas.MODEL_PREDICTION)
 
 
@@ -247,12 +266,13 @@ def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | N
     stores.block_price.merge(batch.block_price_rows(src.node_blocks(spark, base_dir),
                                                     src.price_feed(spark, base_dir), with_version=True))
     scaler, model = batch.load_scoring(spark, base_dir)
+    block_price = stores.block_price.read()
     as_of = span["lo"].date() + dt.timedelta(days=1)
     last = span["hi"].date() + dt.timedelta(days=1)
     while as_of <= last:
         try:
-            run_day(spark, base_dir, as_of, stores, scaler, model, check_fresh=False)
-        except StepFailed:
+            run_day(spark, base_dir, as_of, stores, scaler, model, check_fresh=False, block_price=block_price)
+        except (StepFailed, KeyClash):
             pass
         as_of += dt.timedelta(days=1)
     return stores.predictions.read()

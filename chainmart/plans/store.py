@@ -43,12 +43,13 @@ class StoredTable:
 
     ``schema`` lists the declared columns; ``extra`` columns (such as a source version)
     are stored too but not returned by :meth:`read`.  ``partition_by`` is a
-    (column name, expression) pair computed from the row.
+    (column name, expression) pair computed from the row.  ``single_file`` keeps an
+    unpartitioned table whose size is bounded (one row per day) in one file.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str],
                  partition_by: tuple[str, Column] | None = None, version: str | None = None,
-                 extra: Sequence[str] = ()):
+                 extra: Sequence[str] = (), single_file: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -56,6 +57,7 @@ class StoredTable:
         self.partition_by = partition_by
         self.version = version
         self.extra = list(extra) + ([version] if version and version not in extra else [])
+        self.single_file = single_file
 
     # -- reading -----------------------------------------------------------------
     def exists(self) -> bool:
@@ -64,9 +66,35 @@ class StoredTable:
             and self._has_data())
 
     def _has_data(self) -> bool:
-        fs, hpath = _hadoop_path(self.spark, self.path)
+        return self._holds_data(self.path)
+
+    def _holds_data(self, path: str) -> bool:
+        fs, hpath = _hadoop_path(self.spark, path)
+        if not fs.exists(hpath):
+            return False
         return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
+    def partition_path(self, value) -> str:
+        return f"{self.path}/{self.partition_by[0]}={value}"
+
+    def read_partition(self, value) -> DataFrame:
+        """The declared columns of one partition, without listing the others."""
+        path = self.partition_path(value)
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], self.schema)
+        raw = self.spark.read.option("basePath", self.path).parquet(path)
+        return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+
+    def append_partition(self, rows: DataFrame, value) -> None:
+        """Write rows that all fall in partition ``value``, which must not exist yet.
+
+        A single write job: Spark commits the partition whole or not at all.
+        """
+        if path_exists(self.spark, self.partition_path(value)):
+            raise KeyClash(f"partition {self.partition_path(value)} is already stored")
+        (self._with_partition(rows).select(*self._stored_columns()).coalesce(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by[0]).parquet(self.path))
+
     def _raw(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
@@ -104,44 +132,63 @@ class StoredTable:
         name = self.partition_by[0]
         return [r[0] for r in rows.select(name).distinct().collect()]
 
-    def merge(self, rows: DataFrame, token: str | None = None) -> None:
+    def merge(self, rows: DataFrame, token: str | None = None, touched: list | None = None) -> None:
         """Upsert ``rows`` by key.  Rows must hold one row per key unless the table
-        keeps a version, in which case the newest version of each key wins."""
+        keeps a version, in which case the newest version of each key wins.
+
+        ``touched`` may name the partition values the rows fall in, when the caller
+        knows them, to save a pass over the rows.
+        """
         new = self._with_partition(rows)
         token = token or uuid.uuid4().hex
         stage = f"{self.path}.staging/{token}"
         if not path_exists(self.spark, f"{stage}/_SUCCESS"):
-            if new.isEmpty():
-                return
             if self.exists():
                 old = self._raw()
                 if self.partition_by is not None:
-                    touched = self._touched(new)
+                    touched = touched if touched is not None else self._touched(new)
+                    if not touched:
+                        return
                     old = old.filter(F.col(self.partition_by[0]).isin(touched))
                 combined = self._combine(old, new)
             else:
                 combined = self._combine(new.limit(0), new) if self.version else new.select(*self._stored_columns())
+            if self.partition_by is not None:
+                # One task per partition value: each partition is written as one file.
+                combined = combined.repartition(F.col(self.partition_by[0]))
+            elif self.single_file:
+                combined = combined.coalesce(1)
             writer = combined.write.mode("overwrite")
             if self.partition_by is not None:
                 writer = writer.partitionBy(self.partition_by[0])
             writer.parquet(stage)
+        if not self._holds_data(stage):
+            return
         staged = self.spark.read.parquet(stage)
         writer = staged.select(*self._stored_columns()).write.mode("overwrite")
         if self.partition_by is not None:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by[0])
         writer.parquet(self.path)
 
-    def append_new(self, rows: DataFrame, token: str | None = None) -> None:
+    def append_new(self, rows: DataFrame, token: str | None = None, touched: list | None = None) -> None:
         """Append rows whose keys are not stored yet; any clash refuses the whole load."""
         if self.exists():
             new = self._with_partition(rows)
             stored = self._raw()
             if self.partition_by is not None:
-                stored = stored.filter(F.col(self.partition_by[0]).isin(self._touched(new)))
+                touched = touched if touched is not None else self._touched(new)
+                stored = stored.filter(F.col(self.partition_by[0]).isin(touched))
             clash = new.select(*self.key).join(stored.select(*self.key), self.key, "left_semi").limit(1).collect()
             if clash:
                 raise KeyClash(f"key already stored in {self.path}: {clash[0].asDict()}")
-        self.merge(rows, token)
+        self.merge(rows, token, touched)
+
+
+def next_serial_id(stored: DataFrame, key: str, value, id_col: str) -> int:
+    """The stored id of ``key == value``, else one more than the largest stored id."""
+    row = stored.agg(F.max(id_col).alias("top"),
+                     F.max(F.when(F.col(key) == F.lit(value), F.col(id_col))).alias("mine")).collect()[0]
+    return row["mine"] if row["mine"] is not None else (row["top"] or 0) + 1
 
 
 def serial_ids(new_rows: DataFrame, stored: DataFrame, key: str, id_col: str) -> DataFrame:

@@ -34,11 +34,11 @@ def minute_table(spark: SparkSession, path: str) -> StoredTable:
 
 def model_input_table(spark: SparkSession, path: str) -> StoredTable:
     """Daily features keyed by day; one row per day, so the table stays small."""
-    return StoredTable(spark, path, schemas.MODEL_INPUT, ["block_timestamp"])
+    return StoredTable(spark, path, schemas.MODEL_INPUT, ["block_timestamp"], single_file=True)
 
 
 def model_prediction_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, schemas.MODEL_PREDICTION, ["block_timestamp"])
+    return StoredTable(spark, path, schemas.MODEL_PREDICTION, ["block_timestamp"], single_file=True)
 
 
 def source_version(fetched_at="fetched_at", fetch_id="fetch_id", received_at="received_at", msg_id="msg_id"):
