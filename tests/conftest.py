@@ -32,13 +32,8 @@ def base_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if False else _odd_dir()
-
-
-def _odd_dir():
-    root = os.environ["TEST_DATA_DIR"]
-    candidate = os.path.join(root, "odd")
-    return candidate if os.path.isdir(candidate) else os.path.join(os.path.dirname(root.rstrip("/")), "odd")
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
 def duck_for(folder: str):

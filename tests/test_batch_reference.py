@@ -6,6 +6,7 @@ from chainmart.operators import (activity_sql, blocks_sql, candles_sql, features
                                  scoring_sql)
 from chainmart.plans import batch
 from tests.compare import assert_same_rows
+from tests.conftest import duck_for
 
 CASES = [
     ("parse_price_messages", prices_sql.PARSE_PRICE_MESSAGES_SQL, ["msg_id"], {}),
@@ -31,6 +32,13 @@ def test_matches_reference_sql(spark, base_dir, duck, name, sql, key, tol):
     assert assert_same_rows(df, duck.sql(sql), key, tol) > 0
 
 
+@pytest.mark.parametrize("name,sql,key,tol", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql, key, tol):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    df = getattr(batch, name)(spark, odd_dir)
+    assert assert_same_rows(df, duck_for(odd_dir).sql(sql), key, tol) >= 0
+
+
 def test_daily_prediction_matches_reference_sql(spark, base_dir, duck):
     from chainmart.operators import scoring
     scaler, model = batch.load_scoring(spark, base_dir)
