@@ -62,7 +62,10 @@ def minute_activity(tx: DataFrame) -> DataFrame:
         F.sum("value").alias("value_wei"),
         F.count(F.lit(1)).alias("tx_count"),
     )
-    active = (addresses(t, F.col("minute")).distinct()
+    # Copies carry the same addresses, so distinct addresses need no deduplication by
+    # tx_hash: the raw rows feed a (minute, address) aggregation that combines map-side.
+    raw = tx.withColumn("minute", chain.minute_start(F.col("block_timestamp")))
+    active = (addresses(raw, F.col("minute")).distinct()
               .groupBy(F.col("bucket").alias("minute")).agg(F.count(F.lit(1)).alias("active_address")))
     return measures.join(active, "minute", "left").select(
         chain.minute_group_id(F.col("minute")).alias("minute_group_id"),

@@ -12,13 +12,16 @@ from chainmart.functions import chain
 ENTITY_TYPES = ("block", "transaction")
 
 
-def latest_block_versions(node_blocks: DataFrame, with_counts: bool = False) -> DataFrame:
+def latest_block_versions(node_blocks: DataFrame, with_counts: bool = False,
+                          columns: list[str] | None = None) -> DataFrame:
     """One row per block number: the fetch with the latest fetched_at (ties: larger fetch_id).
 
     Re-fetched and reorganised blocks collapse to the chain's current version.  This is
     an aggregation, so a block fetched many times is reduced map-side before the shuffle.
+    ``columns`` limits the carried columns, so the scan reads only those.
     """
-    cols = [c for c in node_blocks.columns if c != "number"]
+    keep = columns or node_blocks.columns
+    cols = [c for c in keep if c not in ("number", "fetched_at", "fetch_id")] + ["fetched_at", "fetch_id"]
     newest = F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("v")
     aggs = [newest]
     if with_counts:

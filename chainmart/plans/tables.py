@@ -15,6 +15,9 @@ from chainmart.plans.store import StoredTable
 # blocks rewrites one range, and a range never holds more than this many rows.
 BLOCK_RANGE = 100_000
 SOURCE_VERSION = "source_version"
+# Block columns the enrichment reads.
+ENRICH_INPUT = ["number", "size", "gas_limit", "gas_used", "transaction_count", "base_fee_per_gas",
+                "timestamp", "withdrawals_amount", "fetched_at", "fetch_id"]
 
 
 def block_price_table(spark: SparkSession, path: str) -> StoredTable:
@@ -53,9 +56,12 @@ def block_price_rows(node_blocks: DataFrame, price_feed: DataFrame, with_version
     Both sides are aggregated by block number first, so the join reuses that
     partitioning.  ``with_version`` adds the source version used by keyed merges.
     """
-    latest_blocks = block_ops.latest_block_versions(node_blocks)
+    # The withdrawal total is summed per fetch, before the aggregation, so neither the
+    # list nor unused columns travel through the shuffle.
+    fetches = block_ops.with_withdrawal_total(node_blocks)
+    latest_blocks = block_ops.latest_block_versions(fetches, columns=ENRICH_INPUT)
     latest_prices = price_ops.latest_price_per_block(price_ops.parse_price_messages(price_feed))
-    joined = (block_ops.with_withdrawal_total(latest_blocks)
+    joined = (latest_blocks
               .join(latest_prices.select(F.col("block").alias("number"), "price", "received_at", "msg_id"),
                     "number", "inner"))
     if not with_version:
