@@ -93,15 +93,18 @@ def minute_step(spark: SparkSession, tx: DataFrame, as_of: dt.date, stores: Dail
     return frame
 
 
-def feature_row_for_day(block_price: DataFrame, minutes: DataFrame, as_of: dt.date) -> DataFrame:
+def feature_row_for_day(block_price: DataFrame, minutes: DataFrame, as_of: dt.date,
+                        daily_candles: DataFrame | None = None) -> DataFrame:
     """The feature row of the day before ``as_of`` from closed days only.
 
     Uses the 52 newest candle days before ``as_of``: the widest indicator frame, so the
-    values equal those of a backfill over all history.
+    values equal those of a backfill over all history.  A day's candle depends only on
+    that day's blocks, so a replay passes ``daily_candles`` computed once.
     """
     day = as_of - dt.timedelta(days=1)
     closed = block_price.filter(F.col("block_timestamp") < F.lit(_midnight(as_of)))
-    recent = candles.latest_candles(candles.daily_ohlc(closed), as_of, candles.CANDLE_LOOKBACK)
+    all_candles = daily_candles if daily_candles is not None else candles.daily_ohlc(closed)
+    recent = candles.latest_candles(all_candles, as_of, candles.CANDLE_LOOKBACK)
     lines = candles.with_indicators(recent.select("day", "close"))
     half = F.lit(0.5).cast("decimal(2,1)")
     spreads = lines.filter(F.col("day") == F.lit(day)).select(
@@ -118,9 +121,9 @@ def feature_row_for_day(block_price: DataFrame, minutes: DataFrame, as_of: dt.da
 
 
 def feature_step(spark: SparkSession, block_price: DataFrame, minutes: DataFrame, as_of: dt.date,
-                 stores: DailyStores) -> DataFrame:
+                 stores: DailyStores, daily_candles: DataFrame | None = None) -> DataFrame:
     """Store the day's single feature row; no row, or more than one, fails the step."""
-    rows = feature_row_for_day(block_price, minutes, as_of).limit(2).collect()
+    rows = feature_row_for_day(block_price, minutes, as_of, daily_candles).limit(2).collect()
     if len(rows) != 1:
         raise StepFailed(f"feature job for {as_of - dt.timedelta(days=1)} gave {len(rows)} rows, not 1")
     row = rows[0].asDict()
@@ -158,7 +161,7 @@ def prediction_step(spark: SparkSession, model_input: DataFrame, as_of: dt.date,
 
 def run_day(spark: SparkSession, base_dir: str, as_of: dt.date, stores: DailyStores,
             scaler: scoring.AffineScaler, model: scoring.LinearModel, check_fresh: bool = True,
-            block_price: DataFrame | None = None) -> DataFrame:
+            block_price: DataFrame | None = None, daily_candles: DataFrame | None = None) -> DataFrame:
     """One scheduled run for ``as_of``; raises :class:`StepFailed` at the first failed step.
 
     Reads the stored block_price table (kept current by the enrichment stream; pass
@@ -174,7 +177,7 @@ def run_day(spark: SparkSession, base_dir: str, as_of: dt.date, stores: DailySto
     minute_step(spark, tx, as_of, stores)
     day = as_of - dt.timedelta(days=1)
     bp = block_price if block_price is not None else stores.block_price.read()
-    feature_step(spark, bp, stores.minutes.read_partition(day), as_of, stores)
+    feature_step(spark, bp, stores.minutes.read_partition(day), as_of, stores, daily_candles)
     return prediction_step(spark, stores.features.read(), as_of, scaler, model, stores)
 
 
@@ -266,13 +269,21 @@ def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | N
     stores.block_price.merge(batch.block_price_rows(src.node_blocks(spark, base_dir),
                                                     src.price_feed(spark, base_dir), with_version=True))
     scaler, model = batch.load_scoring(spark, base_dir)
-    block_price = stores.block_price.read()
+    # block_price does not change during the replay: it is read once and kept in memory
+    # (one row per block), and so are its daily candles (one row per day).
+    block_price = stores.block_price.read().cache()
+    daily_candles = candles.daily_ohlc(block_price).cache()
     as_of = span["lo"].date() + dt.timedelta(days=1)
     last = span["hi"].date() + dt.timedelta(days=1)
-    while as_of <= last:
-        try:
-            run_day(spark, base_dir, as_of, stores, scaler, model, check_fresh=False, block_price=block_price)
-        except (StepFailed, KeyClash):
-            pass
-        as_of += dt.timedelta(days=1)
+    try:
+        while as_of <= last:
+            try:
+                run_day(spark, base_dir, as_of, stores, scaler, model, check_fresh=False,
+                        block_price=block_price, daily_candles=daily_candles)
+            except (StepFailed, KeyClash):
+                pass
+            as_of += dt.timedelta(days=1)
+    finally:
+        daily_candles.unpersist()
+        block_price.unpersist()
     return stores.predictions.read()

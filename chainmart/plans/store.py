@@ -90,10 +90,11 @@ class StoredTable:
 
         A single write job: Spark commits the partition whole or not at all.
         """
-        if path_exists(self.spark, self.partition_path(value)):
-            raise KeyClash(f"partition {self.partition_path(value)} is already stored")
-        (self._with_partition(rows).select(*self._stored_columns()).coalesce(1).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by[0]).parquet(self.path))
+        target = self.partition_path(value)
+        if path_exists(self.spark, target):
+            raise KeyClash(f"partition {target} is already stored")
+        columns = [c for c in self._stored_columns() if c != self.partition_by[0]]
+        rows.select(*columns).coalesce(1).write.mode("errorifexists").parquet(target)
 
     def _raw(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
