@@ -2,9 +2,9 @@
 
 import pytest
 
-from chainmart.operators import (activity_sql, blocks_sql, candles_sql, features_sql, prices_sql,
-                                 scoring_sql)
-from chainmart.plans import batch
+from chainmart.operators import (activity_sql, blocks_sql, candles_sql, checks_sql, features_sql,
+                                 metrics_sql, prices_sql, scoring_sql)
+from chainmart.plans import batch, monitoring
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -52,3 +52,21 @@ def test_price_export_matches_reference_sql(spark, base_dir, duck):
     from chainmart.sources import tables
     df = prices.price_export(tables.oracle_reads(spark, base_dir))
     assert assert_same_rows(df, duck.sql(prices_sql.PRICE_EXPORT_SQL), ["read_id"]) > 0
+
+
+MONITORING = [
+    ("metric_panels", metrics_sql.METRIC_PANELS_SQL, ["sample_id"]),
+    ("latest_metric", metrics_sql.LATEST_METRIC_SQL, ["name", "series"]),
+    ("metric_series", metrics_sql.METRIC_SERIES_SQL, ["sample_id"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,key", MONITORING, ids=[c[0] for c in MONITORING])
+def test_monitoring_matches_reference_sql(spark, base_dir, duck, name, sql, key):
+    df = getattr(monitoring, name)(spark, base_dir)
+    assert assert_same_rows(df, duck.sql(sql), key, {"value": 1e-12}) > 0
+
+
+def test_freshness_matches_reference_sql(spark, base_dir, duck):
+    assert assert_same_rows(batch.check_freshness(spark, base_dir), duck.sql(checks_sql.CHECK_FRESHNESS_SQL),
+                            ["as_of"]) == 1
