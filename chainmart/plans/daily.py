@@ -17,6 +17,7 @@ is collected once for its checks and written from there instead of being recompu
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,14 @@ def _frame(spark: SparkSession, rows: list, schema) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _store_day(table: StoredTable, frame: DataFrame, day: dt.date) -> None:
+    """Add a day's row as a new partition, or replace the stored row of that day."""
+    if path_exists(table.spark, table.partition_path(day)):
+        table.merge(frame, touched=[day])
+    else:
+        table.append_partition(frame, day)
+
+
 def minute_step(spark: SparkSession, tx: DataFrame, as_of: dt.date, stores: DailyStores) -> DataFrame:
     """Roll up the day before ``as_of`` and append it to the minute table.
 
@@ -130,7 +139,7 @@ def feature_step(spark: SparkSession, block_price: DataFrame, minutes: DataFrame
     row["model_input_id"] = next_serial_id(stores.features.read(), "block_timestamp", row["block_timestamp"],
                                            "model_input_id")
     frame = _frame(spark, [row], schemas.MODEL_INPUT)
-    stores.features.merge(frame)
+    _store_day(stores.features, frame, row["block_timestamp"].date())
     return frame
 
 
@@ -155,7 +164,7 @@ def prediction_step(spark: SparkSession, model_input: DataFrame, as_of: dt.date,
     row["model_prediction_id"] = next_serial_id(stores.predictions.read(), "block_timestamp",
                                                 row["block_timestamp"], "model_prediction_id")
     frame = _frame(spark, [row], schemas.MODEL_PREDICTION)
-    stores.predictions.merge(frame)
+    _store_day(stores.predictions, frame, as_of)
     return frame
 
 
@@ -254,12 +263,16 @@ def run_daily_batch(spark: SparkSession, base_dir: str, as_of: dt.date | None =
         return spark.createDataFrame([], schemas.MODEL_PREDICTION)
 
 
-def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | None = None) -> DataFrame:
+def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | None = None,
+                     minute_workers: int = 4) -> DataFrame:
     """Replay the daily run for every day of the data, from empty stores, in date order.
 
     The block_price table is first brought up to date (as the enrichment stream keeps
-    it); each day then runs against the stores left by the day before.  A failed day is
-    skipped.  Returns the final prediction table.
+    it).  A day's minute step touches only that day's partition and reads only the
+    transactions, so the minute steps of all days run first, a few at a time; the
+    feature and prediction steps then run day by day against the stores left by the day
+    before.  A day whose minute step failed is skipped whole, as is a day whose feature
+    or prediction step fails.  Returns the final prediction table.
     """
     stores = stores or _stores(spark, "replay")
     tx = src.rollup_transactions(spark, base_dir)
@@ -269,20 +282,38 @@ def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | N
     stores.block_price.merge(batch.block_price_rows(src.node_blocks(spark, base_dir),
                                                     src.price_feed(spark, base_dir), with_version=True))
     scaler, model = batch.load_scoring(spark, base_dir)
+    first = span["lo"].date() + dt.timedelta(days=1)
+    days = [first + dt.timedelta(days=i) for i in range((span["hi"].date() - span["lo"].date()).days + 1)]
+
+    def minutes_of(as_of: dt.date) -> bool:
+        try:
+            minute_step(spark, tx, as_of, stores)
+            return True
+        except (StepFailed, KeyClash):
+            return False
+
+    with ThreadPoolExecutor(max_workers=minute_workers) as pool:
+        rolled = dict(zip(days, pool.map(minutes_of, days)))
+
     # block_price does not change during the replay: it is read once and kept in memory
     # (one row per block), and so are its daily candles (one row per day).
     block_price = stores.block_price.read().cache()
     daily_candles = candles.daily_ohlc(block_price).cache()
-    as_of = span["lo"].date() + dt.timedelta(days=1)
-    last = span["hi"].date() + dt.timedelta(days=1)
+    stored_features = 0
     try:
-        while as_of <= last:
+        for as_of in days:
+            if not rolled[as_of]:
+                continue
+            day = as_of - dt.timedelta(days=1)
             try:
-                run_day(spark, base_dir, as_of, stores, scaler, model, check_fresh=False,
-                        block_price=block_price, daily_candles=daily_candles)
+                feature_step(spark, block_price, stores.minutes.read_partition(day), as_of, stores, daily_candles)
+                stored_features += 1
+                # The stores started empty, so with fewer than 30 stored feature rows the
+                # prediction step is known to fail without running it.
+                if stored_features >= scoring.SEQUENCE_ROWS:
+                    prediction_step(spark, stores.features.read(), as_of, scaler, model, stores)
             except (StepFailed, KeyClash):
-                pass
-            as_of += dt.timedelta(days=1)
+                continue
     finally:
         daily_candles.unpersist()
         block_price.unpersist()

@@ -36,12 +36,16 @@ def minute_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def model_input_table(spark: SparkSession, path: str) -> StoredTable:
-    """Daily features keyed by day; one row per day, so the table stays small."""
-    return StoredTable(spark, path, schemas.MODEL_INPUT, ["block_timestamp"], single_file=True)
+    """Daily features keyed by day, one partition per day: a daily run adds its day's
+    folder in one small write, and a rerun rewrites only that folder."""
+    return StoredTable(spark, path, schemas.MODEL_INPUT, ["block_timestamp"],
+                       partition_by=("day", chain.utc_day(F.col("block_timestamp"))))
 
 
 def model_prediction_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, schemas.MODEL_PREDICTION, ["block_timestamp"], single_file=True)
+    """Daily predictions keyed by their run date, one partition per day."""
+    return StoredTable(spark, path, schemas.MODEL_PREDICTION, ["block_timestamp"],
+                       partition_by=("day", chain.utc_day(F.col("block_timestamp"))))
 
 
 def source_version(fetched_at="fetched_at", fetch_id="fetch_id", received_at="received_at", msg_id="msg_id"):
