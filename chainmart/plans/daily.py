@@ -71,11 +71,8 @@ def _frame(spark: SparkSession, rows: list, schema) -> DataFrame:
 
 
 def _store_day(table: StoredTable, frame: DataFrame, day: dt.date) -> None:
-    """Add a day's row as a new partition, or replace the stored row of that day."""
-    if path_exists(table.spark, table.partition_path(day)):
-        table.merge(frame, touched=[day])
-    else:
-        table.append_partition(frame, day)
+    """Store a day's row (replacing a stored row of that day) by rewriting its month."""
+    table.merge(frame, touched=[day.replace(day=1)])
 
 
 def minute_step(spark: SparkSession, tx: DataFrame, as_of: dt.date, stores: DailyStores) -> DataFrame:

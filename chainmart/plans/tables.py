@@ -35,17 +35,21 @@ def minute_table(spark: SparkSession, path: str) -> StoredTable:
                        partition_by=("day", chain.utc_day(F.col("block_timestamp"))))
 
 
+def _month(ts):
+    return F.trunc(chain.utc_day(ts), "month")
+
+
 def model_input_table(spark: SparkSession, path: str) -> StoredTable:
-    """Daily features keyed by day, one partition per day: a daily run adds its day's
-    folder in one small write, and a rerun rewrites only that folder."""
+    """Daily features keyed by day, partitioned by month: a daily run rewrites only its
+    month (at most 31 rows), and a table of years stays a few files per year."""
     return StoredTable(spark, path, schemas.MODEL_INPUT, ["block_timestamp"],
-                       partition_by=("day", chain.utc_day(F.col("block_timestamp"))))
+                       partition_by=("month", _month(F.col("block_timestamp"))))
 
 
 def model_prediction_table(spark: SparkSession, path: str) -> StoredTable:
-    """Daily predictions keyed by their run date, one partition per day."""
+    """Daily predictions keyed by their run date, partitioned by month."""
     return StoredTable(spark, path, schemas.MODEL_PREDICTION, ["block_timestamp"],
-                       partition_by=("day", chain.utc_day(F.col("block_timestamp"))))
+                       partition_by=("month", _month(F.col("block_timestamp"))))
 
 
 def source_version(fetched_at="fetched_at", fetch_id="fetch_id", received_at="received_at", msg_id="msg_id"):
