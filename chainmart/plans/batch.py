@@ -171,7 +171,7 @@ def latest_price_per_block(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_reject_invalid_messages(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Write the quarantined price messages to a reject table and return it."""
     path = store or new_run_dir(spark, "price_rejects")
-    prices.reject_invalid_messages(src.price_feed(spark, base_dir)).write.mode("overwrite").parquet(path)
+    prices.reject_invalid_messages(src.price_feed(spark, base_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -57,7 +57,7 @@ def run_encode_json_messages(spark: SparkSession, base_dir: str, sink: str | Non
     sink = sink or new_run_dir(spark, "block_price_messages")
     rows = batch.block_price(spark, base_dir)
     encoded = rows.select("block", messages.json_value(schemas.column_names(schemas.BLOCK_PRICE)).alias("value"))
-    encoded.select("value").write.mode("overwrite").text(sink)
+    encoded.select("value").write.mode("errorifexists").text(sink)
     return encoded
 
 

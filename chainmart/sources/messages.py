@@ -28,9 +28,11 @@ def encode_json(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 def publish_json(df: DataFrame, path: str, order_by: Sequence[str] | None = None,
                  columns: Sequence[str] | None = None) -> None:
-    """Write each row as one JSON message, in ``order_by`` order across the output files."""
+    """Write each row as one JSON message, in ``order_by`` order across the output files.
+
+    ``path`` must not exist yet: publishing never replaces earlier messages."""
     rows = df.orderBy(*order_by) if order_by else df
-    encode_json(rows, columns).write.mode("overwrite").text(path)
+    encode_json(rows, columns).write.mode("errorifexists").text(path)
 
 
 def read_json_messages(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

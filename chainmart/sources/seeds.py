@@ -14,7 +14,7 @@ from chainmart import schemas
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headerless CSV, columns in the frame's order; ``single_file`` for small hand-offs."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "false").csv(path)
+    out.write.mode("errorifexists").option("header", "false").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -69,7 +69,10 @@ def run_minute_activity_stream(spark: SparkSession, tx_path: str, store: str, ch
 
 
 def latest_metric_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, LATEST_METRIC, ["name", "series"], version="version")
+    """Latest value per series, partitioned by metric name: a batch rewrites only the
+    metrics it updated."""
+    return StoredTable(spark, path, LATEST_METRIC, ["name", "series"], version="version",
+                       partition_by=("metric", F.col("name")))
 
 
 def run_latest_metric_stream(spark: SparkSession, samples_path: str, store: str, checkpoint: str,
