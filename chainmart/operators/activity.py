@@ -116,3 +116,19 @@ def approx_minute_active_addresses(tx: DataFrame, lg_config_k: int = 14) -> Data
     est = approx_active_addresses(tx, chain.minute_start(F.col("block_timestamp")), lg_config_k)
     return est.select(chain.minute_group_id(F.col("bucket")).alias("minute_group_id"),
                       F.col("estimate").cast("int").alias("active_address_est"))
+
+
+def daily_gas_price_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day: the 50th, 90th and 99th percentile gas price in gwei and the count
+    of priced transactions, for the fee-market panel.
+
+    ``percentile_approx`` keeps a mergeable sketch per day (rank error about
+    1/accuracy), so a day with millions of transactions is summarised map-side.
+    """
+    t = distinct_transactions(tx).filter(F.col("gas_price").isNotNull())
+    gwei = F.col("gas_price").cast("double") / F.lit(1e9)
+    q = F.percentile_approx(gwei, [0.5, 0.9, 0.99], accuracy)
+    return (t.groupBy(chain.utc_day(F.col("block_timestamp")).alias("day"))
+            .agg(q.alias("q"), F.count(F.lit(1)).alias("priced"))
+            .select("day", F.col("q")[0].alias("p50_gwei"), F.col("q")[1].alias("p90_gwei"),
+                    F.col("q")[2].alias("p99_gwei"), "priced"))

@@ -156,6 +156,10 @@ def approx_daily_active_addresses(spark: SparkSession, base_dir: str) -> DataFra
     return activity.approx_daily_active_addresses(src.rollup_transactions(spark, base_dir))
 
 
+def daily_gas_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.daily_gas_price_quantiles(src.rollup_transactions(spark, base_dir))
+
+
 def approx_minute_active_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.approx_minute_active_addresses(src.rollup_transactions(spark, base_dir))
 

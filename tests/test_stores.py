@@ -28,3 +28,20 @@ def test_approximate_active_addresses_within_bounds(spark, base_dir):
     errors = [abs(r["active_address_est"] - r["active_address"]) / r["active_address"] for r in rows]
     assert all(e <= 0.05 for e in errors) and sum(errors) / len(errors) <= 0.02
     assert all(r["active_address_est"] == r["active_address"] for r in rows if r["active_address"] < 100)
+
+
+def test_gas_price_quantiles_close_to_exact(spark, base_dir):
+    import numpy as np
+    got = {r["day"]: r for r in batch.daily_gas_price_quantiles(spark, base_dir).collect()}
+    tx = src.rollup_transactions(spark, base_dir).dropDuplicates(["tx_hash"]).filter("gas_price is not null")
+    by_day = {}
+    for r in tx.select(F.to_date("block_timestamp").alias("d"), "gas_price").collect():
+        by_day.setdefault(r["d"], []).append(r["gas_price"] / 1e9)
+    assert set(got) == set(by_day)
+    for day, values in by_day.items():
+        values = np.sort(np.array(values))
+        row = got[day]
+        assert row["priced"] == len(values)
+        for col, q in (("p50_gwei", 0.5), ("p90_gwei", 0.9)):
+            rank = np.searchsorted(values, row[col], side="right") / len(values)
+            assert abs(rank - q) <= 0.01 + 1 / len(values)
