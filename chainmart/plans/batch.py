@@ -12,11 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.functions import chain
 from chainmart.operators import activity, blocks, candles, checks, features, prices, scoring
 from chainmart.plans.tables import (block_price_rows, block_price_table, minute_table,
-                                    model_input_table, model_prediction_table, source_version,
-                                    SOURCE_VERSION)
+                                    model_input_table, model_prediction_table)
 from chainmart.session import new_run_dir
 from chainmart.sources import tables as src
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -198,7 +198,6 @@ def serial_ids(new_rows: DataFrame, stored: DataFrame, key: str, id_col: str) ->
     which hold one row per day."""
     known = stored.select(key, F.col(id_col).alias("_known"))
     top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top")).collect()[0]["_top"]
-    from pyspark.sql import Window
     joined = new_rows.drop(id_col).join(known, key, "left")
     fresh = F.row_number().over(Window.partitionBy(F.col("_known").isNull()).orderBy(key))
     assigned = F.coalesce(F.col("_known"), F.lit(top) + fresh).cast("int")

@@ -9,7 +9,6 @@ from chainmart import schemas
 from chainmart.plans import batch, monitoring
 from chainmart.sources import tables as src
 from chainmart.streaming import enrichment, rollups
-from tests.compare import assert_same_rows
 
 
 def _land(df, folder, parts=1):
