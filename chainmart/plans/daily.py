@@ -27,7 +27,7 @@ from chainmart import schemas
 from chainmart.functions import chain
 from chainmart.operators import activity, candles, checks, features, scoring
 from chainmart.plans import batch
-from chainmart.plans.store import KeyClash, StoredTable, next_serial_id, path_exists
+from chainmart.plans.store import KeyClash, StoredTable, path_exists, serial_id_for
 from chainmart.plans.tables import (block_price_table, minute_table, model_input_table,
                                     model_prediction_table)
 from chainmart.session import new_run_dir
@@ -70,9 +70,13 @@ def _frame(spark: SparkSession, rows: list, schema) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _store_day(table: StoredTable, frame: DataFrame, day: dt.date) -> None:
-    """Store a day's row (replacing a stored row of that day) by rewriting its month."""
-    table.merge(frame, touched=[day.replace(day=1)])
+def _store_day(table: StoredTable, frame: DataFrame, day: dt.date, stored: bool) -> None:
+    """Store a day's row: a new day is appended to its month's partition; a day stored
+    before is replaced by rewriting its month."""
+    if stored:
+        table.merge(frame, touched=[day.replace(day=1)])
+    else:
+        table.append_to_partition(frame, day.replace(day=1))
 
 
 def minute_step(spark: SparkSession, tx: DataFrame, as_of: dt.date, stores: DailyStores) -> DataFrame:
@@ -133,10 +137,10 @@ def feature_step(spark: SparkSession, block_price: DataFrame, minutes: DataFrame
     if len(rows) != 1:
         raise StepFailed(f"feature job for {as_of - dt.timedelta(days=1)} gave {len(rows)} rows, not 1")
     row = rows[0].asDict()
-    row["model_input_id"] = next_serial_id(stores.features.read(), "block_timestamp", row["block_timestamp"],
-                                           "model_input_id")
+    row["model_input_id"], stored = serial_id_for(stores.features.read(), "block_timestamp",
+                                                  row["block_timestamp"], "model_input_id")
     frame = _frame(spark, [row], schemas.MODEL_INPUT)
-    _store_day(stores.features, frame, row["block_timestamp"].date())
+    _store_day(stores.features, frame, row["block_timestamp"].date(), stored)
     return frame
 
 
@@ -158,10 +162,10 @@ def prediction_step(spark: SparkSession, model_input: DataFrame, as_of: dt.date,
     if len(rows) != 1:
         raise StepFailed(f"fewer than {scoring.SEQUENCE_ROWS} complete feature rows before {as_of}")
     row = rows[0].asDict()
-    row["model_prediction_id"] = next_serial_id(stores.predictions.read(), "block_timestamp",
-                                                row["block_timestamp"], "model_prediction_id")
+    row["model_prediction_id"], stored = serial_id_for(stores.predictions.read(), "block_timestamp",
+                                                       row["block_timestamp"], "model_prediction_id")
     frame = _frame(spark, [row], schemas.MODEL_PREDICTION)
-    _store_day(stores.predictions, frame, as_of)
+    _store_day(stores.predictions, frame, as_of, stored)
     return frame
 
 

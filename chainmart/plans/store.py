@@ -85,6 +85,12 @@ class StoredTable:
         raw = self.spark.read.option("basePath", self.path).parquet(path)
         return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
+    def append_to_partition(self, rows: DataFrame, value) -> None:
+        """Add rows with new keys to partition ``value`` (created if missing) in one write
+        job; the partition's existing files are left as they are."""
+        columns = [c for c in self._stored_columns() if c != self.partition_by[0]]
+        rows.select(*columns).coalesce(1).write.mode("append").parquet(self.partition_path(value))
+
     def append_partition(self, rows: DataFrame, value) -> None:
         """Write rows that all fall in partition ``value``, which must not exist yet.
 
@@ -185,11 +191,14 @@ class StoredTable:
         self.merge(rows, token, touched)
 
 
-def next_serial_id(stored: DataFrame, key: str, value, id_col: str) -> int:
-    """The stored id of ``key == value``, else one more than the largest stored id."""
+def serial_id_for(stored: DataFrame, key: str, value, id_col: str) -> tuple[int, bool]:
+    """(id, already stored): the stored id of ``key == value``, else one more than the
+    largest stored id.  One aggregate over the stored table."""
     row = stored.agg(F.max(id_col).alias("top"),
                      F.max(F.when(F.col(key) == F.lit(value), F.col(id_col))).alias("mine")).collect()[0]
-    return row["mine"] if row["mine"] is not None else (row["top"] or 0) + 1
+    if row["mine"] is not None:
+        return row["mine"], True
+    return (row["top"] or 0) + 1, False
 
 
 def serial_ids(new_rows: DataFrame, stored: DataFrame, key: str, id_col: str) -> DataFrame:
