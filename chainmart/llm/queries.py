@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm import quality_rules, simhash
+from chainmart.llm import mixing, packing, quality_rules, simhash
+from chainmart.llm.text import count_words
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -28,3 +29,16 @@ def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicate_components(_table(spark, base, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mix_sources(spark: SparkSession, base: str) -> DataFrame:
+    """What the mix takes of every document, with the size and target of its source."""
+    docs = _table(spark, base, "documents")
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    return mixing.count_copies(sized, mixing.plan_mix(docs)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, base, "documents"))
