@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm import mixing, packing, quality_rules, simhash
+from chainmart.llm import language, licenses, line_dedup, mixing, packing, quality_rules, simhash
 from chainmart.llm.text import count_words
 
 
@@ -42,3 +42,24 @@ def mix_sources(spark: SparkSession, base: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, base, "documents"))
+
+
+def remove_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line already has."""
+    return line_dedup.deduplicate_lines(_table(spark, base, "documents")).select("doc_id", "dropped_lines", "text")
+
+
+def predict_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document; a quarter of the documents, by a checksum of the id, is never learned from."""
+    docs, pieces = _table(spark, base, "documents"), language.load_pieces()
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    languages, chances = language.learn_languages(docs, ~held_out, pieces)
+    found = language.identify_languages(docs, languages, chances, pieces)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def find_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """The licence families that every document names, and each notice found in it."""
+    docs = _table(spark, base, "documents")
+    found = licenses.scan_licenses(docs, licenses.fit_on_documents(docs))
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
