@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm import language, licenses, line_dedup, mixing, packing, quality_rules, simhash
+from chainmart.llm import (language, licenses, line_dedup, mixing, packing, quality_rules, simhash, spotsigs,
+                           url_trust)
 from chainmart.llm.text import count_words
 
 
@@ -63,3 +64,34 @@ def find_licenses(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents")
     found = licenses.scan_licenses(docs, licenses.fit_on_documents(docs))
     return found.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
+
+
+def fingerprint_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's fingerprint, and how alike it stays when the last quarter of the text is replaced.
+
+    The replacement is the start of the next document, so the query also shows how little the
+    fingerprints of neighbouring documents have in common.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    blocks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = spotsigs.with_next_document(_table(spark, base, "documents"), {"text": text, "marks": spotsigs.fingerprint(text)}, blocks)
+    n_chars = F.length("text")
+    replaced = F.floor(n_chars / 4).cast("int")
+    edited = F.concat(F.left("text", n_chars - replaced), F.left("next.text", replaced))
+    return (docs.select("doc_id", "marks", "next.marks", n_chars.cast("long").alias("n_chars"), edited.alias("edited"))
+            .toDF("doc_id", "marks", "next_marks", "n_chars", "edited")
+            .withColumn("edited_marks", spotsigs.fingerprint(F.col("edited")))
+            .select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                    spotsigs.as_text(F.col("marks")).alias("fingerprint"),
+                    spotsigs.as_text(F.col("edited_marks")).alias("edited_fingerprint"),
+                    spotsigs.likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+                    spotsigs.likeness(F.col("marks"), F.col("next_marks")).alias("near_next")))
+
+
+#: Hosts and paths that are blocked or allowed whatever links say.
+URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+
+
+def filter_urls(spark: SparkSession, base: str) -> DataFrame:
+    """The verdict on every page's URL, by rule or by the trust of its host."""
+    return url_trust.judge_urls(_table(spark, base, "pages"), URL_RULES)
