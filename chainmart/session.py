@@ -1,8 +1,8 @@
 """Session and scratch-folder helpers.
 
 Stored tables and stream checkpoints live under the shared folder that the cluster
-names in ``spark.checkpoint.dir``.  Only when that setting is absent (a laptop or a
-test) does :func:`shared_dir` make a private folder and register it.
+names in ``spark.checkpoint.dir``.  Only on a ``local`` master, where one machine does all
+the work, may that setting be absent: :func:`shared_dir` then makes a private folder.
 """
 
 from __future__ import annotations
@@ -43,6 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all executors of {master} share")
         configured = tempfile.mkdtemp(prefix="chainmart-")
         spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set("spark.checkpoint.dir", configured)
@@ -52,3 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under :func:`shared_dir` for one run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote, in whatever file system it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
