@@ -37,7 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder for stored tables and checkpoints, shared by all executors.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  If neither
-    is set, a private folder is made and registered, which is only right for local runs.
+    is set, a local session gets a private folder and any other raises ``ValueError``.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
