@@ -10,6 +10,8 @@ functions.
 from __future__ import annotations
 
 import random
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -40,13 +42,24 @@ def _document_key() -> Column:
 
 
 def _shingles(line: Column) -> Column:
-    """The distinct shingles of a line; a shorter line is one shingle."""
-    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(
-        F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))))
+    """The distinct shingles of a line, as 32-bit hashes; a shorter line is one shingle."""
+    parts = F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(
+        F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
+    return F.array_distinct(F.transform(parts, lambda s: F.hash(s)))
+
+
+def _alike(a: Column, b: Column, threshold: float) -> Column:
+    """Whether the Jaccard likeness of two sets reaches the threshold; the sizes alone rule out most pairs."""
+    size_a, size_b = F.size(a), F.size(b)
+    return (F.least(size_a, size_b) >= threshold * F.greatest(size_a, size_b)) & (
+        F.size(F.array_intersect(a, b)) * (1 + threshold) >= threshold * (size_a + size_b) - 1e-9)
 
 
 def candidate_bands(lines: DataFrame, seed: int = 11) -> DataFrame:
-    """``band`` and ``line_id`` of every band that different lines share, with the smallest ``line_id`` as ``head``.
+    """Every band that different lines share: ``band``, ``line_id``, one of the lines as ``head``, and all ``bands`` of the line.
+
+    The head is the line with the most characters over all its occurrences: in a group of near
+    copies that is mostly the original, which each copy resembles more than the others do.
 
     The signature's i-th value is the smallest shingle hash after flipping the bits of a fixed
     random mask, so one hash serves all of them.
@@ -58,21 +71,14 @@ def candidate_bands(lines: DataFrame, seed: int = 11) -> DataFrame:
               .where(F.length("chunk") >= SHINGLE).select("line_id", "chunk", starts.alias("start"))
               .select("line_id", F.hash(F.substring("chunk", F.col("start"), SHINGLE)).alias("h")))
     signature = hashes.groupBy("line_id").agg(*(
-        F.min(F.col("h").bitwiseXOR(F.lit(masks.randrange(-2**31, 2**31)))).alias(f"m{k}") for k in range(BANDS * ROWS)))
+        F.min(F.col("h").bitwiseXOR(F.lit(masks.randrange(-2**31, 2**31)))).alias(f"m{k}") for k in range(BANDS * ROWS)), F.count("*").alias("weight"))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
     same = W.partitionBy("band")
-    return (signature.select("line_id", F.explode(bands).alias("band"))
-            .withColumn("head", F.min("line_id").over(same)).withColumn("tail", F.max("line_id").over(same))
-            .where("head != tail").select("band", "line_id", "head"))
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose exact likeness reaches the threshold."""
-    sides = (pairs.distinct().join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
-             .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b"))
-    likeness = bind(F.struct(_shingles(F.col("line_a")).alias("a"), _shingles(F.col("line_b")).alias("b")), lambda s: bind(
-        F.size(F.array_intersect(s["a"], s["b"])), lambda both: both / (F.size(s["a"]) + F.size(s["b"]) - both)))
-    return sides.where(likeness >= threshold).select("a", "b")
+    return (signature.select("line_id", "weight", bands.alias("bands"))
+            .select("line_id", "weight", "bands", F.posexplode("bands").alias("nth", "band"))
+            .withColumn("head", F.max(F.struct("weight", "line_id")).over(same)["line_id"])
+            .withColumn("several", F.min("line_id").over(same) != F.max("line_id").over(same))
+            .where("several").select("band", "nth", "bands", "line_id", "head"))
 
 
 def near_equal_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -80,25 +86,33 @@ def near_equal_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Candidates are first compared with the head of their band only, which joins most groups
     of near copies without looking at their pairs.  Lines left in another component than
-    their band's head are then compared with all lines of the band outside their own.
+    their band's head are then compared with all lines of the band outside their own, inside
+    the join, so that only links leave it.
     """
     shared = materialize(candidate_bands(lines))
-    texts = materialize(lines.select("line_id", "line").join(shared.select("line_id").distinct(), "line_id", "left_semi")
-                        .dropDuplicates(["line_id"]))
-    first = materialize(_verified(shared.where("line_id != head").select(F.col("head").alias("a"), F.col("line_id").alias("b")),
-                                  texts, threshold))
+    sets = materialize(lines.select("line_id", "line").join(shared.select("line_id").distinct(), "line_id", "left_semi")
+                       .dropDuplicates(["line_id"]).select("line_id", _shingles(F.col("line")).alias("set")))
+    heads = sets.select(F.col("line_id").alias("head"), F.col("set").alias("head_set"))
+    first = materialize(shared.where("line_id != head").select("head", "line_id").distinct()
+                        .join(sets, "line_id").join(heads, "head").where(_alike(F.col("set"), F.col("head_set"), threshold))
+                        .select(F.col("head").alias("a"), F.col("line_id").alias("b")))
     found = connected_components(first)
     own = shared.join(found.withColumnRenamed("node", "line_id"), "line_id", "left").withColumn(
         "component", F.coalesce("component", "line_id"))
-    heads = found.select(F.col("node").alias("head"), F.col("component").alias("head_component"))
-    own = materialize(own.join(heads, "head", "left").withColumn("head_component", F.coalesce("head_component", "head")))
-    apart = own.where("component != head_component")
-    if apart.isEmpty():
+    tops = found.select(F.col("node").alias("head"), F.col("component").alias("top"))
+    own = materialize(own.join(tops, "head", "left").withColumn("apart", F.col("component") != F.coalesce("top", "head"))
+                      .select("band", "nth", "bands", "line_id", "component", "apart"))
+    if own.where("apart").isEmpty():
         return found
-    others = own.where("line_id != head").select("band", F.col("line_id").alias("b"), F.col("component").alias("other"))
-    pairs = (apart.select("band", F.col("line_id").alias("a"), "component").join(others, "band").where("component != other")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    second = materialize(_verified(pairs, texts, threshold))
+    open_bands = own.where("apart").select("band").distinct()
+    members = own.join(open_bands, "band", "left_semi").join(sets, "line_id")
+    a, b = members.where("apart").alias("a"), members.alias("b")
+    col = F.col
+    met_before = reduce(or_, ((col("a.nth") > k) & (F.get("a.bands", F.lit(k)) == F.get("b.bands", F.lit(k))) for k in range(BANDS)))
+    links = a.join(b, (col("a.band") == col("b.band")) & (col("a.component") != col("b.component"))
+                   & (~col("b.apart") | (col("a.line_id") < col("b.line_id")))
+                   & ~met_before & _alike(col("a.set"), col("b.set"), threshold))
+    second = materialize(links.select(col("a.line_id").alias("a"), col("b.line_id").alias("b")))
     return found if second.isEmpty() else connected_components(first.unionByName(second))
 
 
