@@ -10,8 +10,6 @@ functions.
 from __future__ import annotations
 
 import random
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -56,7 +54,7 @@ def _alike(a: Column, b: Column, threshold: float) -> Column:
 
 
 def candidate_bands(lines: DataFrame, seed: int = 11) -> DataFrame:
-    """Every band that different lines share: ``band``, ``line_id``, one of the lines as ``head``, and all ``bands`` of the line.
+    """Every band that different lines share: ``band``, ``line_id``, and one of the lines as ``head``.
 
     The head is the line with the most characters over all its occurrences: in a group of near
     copies that is mostly the original, which each copy resembles more than the others do.
@@ -74,11 +72,10 @@ def candidate_bands(lines: DataFrame, seed: int = 11) -> DataFrame:
         F.min(F.col("h").bitwiseXOR(F.lit(masks.randrange(-2**31, 2**31)))).alias(f"m{k}") for k in range(BANDS * ROWS)), F.count("*").alias("weight"))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
     same = W.partitionBy("band")
-    return (signature.select("line_id", "weight", bands.alias("bands"))
-            .select("line_id", "weight", "bands", F.posexplode("bands").alias("nth", "band"))
+    return (signature.select("line_id", "weight", F.explode(bands).alias("band"))
             .withColumn("head", F.max(F.struct("weight", "line_id")).over(same)["line_id"])
             .withColumn("several", F.min("line_id").over(same) != F.max("line_id").over(same))
-            .where("several").select("band", "nth", "bands", "line_id", "head"))
+            .where("several").select("band", "line_id", "head"))
 
 
 def near_equal_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -101,17 +98,18 @@ def near_equal_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
         "component", F.coalesce("component", "line_id"))
     tops = found.select(F.col("node").alias("head"), F.col("component").alias("top"))
     own = materialize(own.join(tops, "head", "left").withColumn("apart", F.col("component") != F.coalesce("top", "head"))
-                      .select("band", "nth", "bands", "line_id", "component", "apart"))
+                      .select("band", "line_id", "component", "apart"))
     if own.where("apart").isEmpty():
         return found
     open_bands = own.where("apart").select("band").distinct()
-    members = own.join(open_bands, "band", "left_semi").join(sets, "line_id")
+    members = own.join(open_bands, "band", "left_semi")
+    members = members.join(members.groupBy("line_id").agg(F.collect_list("band").alias("bands")), "line_id").join(sets, "line_id")
     a, b = members.where("apart").alias("a"), members.alias("b")
     col = F.col
-    met_before = reduce(or_, ((col("a.nth") > k) & (F.get("a.bands", F.lit(k)) == F.get("b.bands", F.lit(k))) for k in range(BANDS)))
+    first_met = F.array_min(F.array_intersect("a.bands", "b.bands")) == col("a.band")  # so each pair is compared once
     links = a.join(b, (col("a.band") == col("b.band")) & (col("a.component") != col("b.component"))
                    & (~col("b.apart") | (col("a.line_id") < col("b.line_id")))
-                   & ~met_before & _alike(col("a.set"), col("b.set"), threshold))
+                   & first_met & _alike(col("a.set"), col("b.set"), threshold))
     second = materialize(links.select(col("a.line_id").alias("a"), col("b.line_id").alias("b")))
     return found if second.isEmpty() else connected_components(first.unionByName(second))
 
