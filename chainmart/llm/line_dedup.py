@@ -10,6 +10,8 @@ functions.
 from __future__ import annotations
 
 import random
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -19,7 +21,7 @@ from chainmart.llm.components import connected_components
 from chainmart.llm.text import SPACE_CHARACTERS, bind, materialize
 
 SHINGLE = 8
-BANDS, ROWS = 8, 4
+BANDS, ROWS = 8, 4  # a band's number is kept in the low bits of its hash, so BANDS is a power of two
 #: Lines are cut into chunks of so many characters to take shingles from, so a very long line costs no more per character.
 CHUNK = 16
 
@@ -70,7 +72,8 @@ def candidate_bands(lines: DataFrame, seed: int = 11) -> DataFrame:
               .select("line_id", F.hash(F.substring("chunk", F.col("start"), SHINGLE)).alias("h")))
     signature = hashes.groupBy("line_id").agg(*(
         F.min(F.col("h").bitwiseXOR(F.lit(masks.randrange(-2**31, 2**31)))).alias(f"m{k}") for k in range(BANDS * ROWS)), F.count("*").alias("weight"))
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
+    bands = F.array(*(F.xxhash64(*(f"m{b * ROWS + r}" for r in range(ROWS))).bitwiseAND(F.lit(-BANDS)).bitwiseOR(F.lit(b))
+                      for b in range(BANDS)))
     same = W.partitionBy("band")
     return (signature.select("line_id", "weight", F.explode(bands).alias("band"))
             .withColumn("head", F.max(F.struct("weight", "line_id")).over(same)["line_id"])
@@ -103,13 +106,16 @@ def near_equal_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
         return found
     open_bands = own.where("apart").select("band").distinct()
     members = own.join(open_bands, "band", "left_semi")
-    members = members.join(members.groupBy("line_id").agg(F.collect_list("band").alias("bands")), "line_id").join(sets, "line_id")
+    nth = F.col("band").bitwiseAND(F.lit(BANDS - 1))
+    bands = members.groupBy("line_id").agg(*(F.max(F.when(nth == k, F.col("band"))).alias(f"b{k}") for k in range(BANDS)))
+    members = members.withColumn("nth", nth).join(bands, "line_id").join(sets, "line_id")
     a, b = members.where("apart").alias("a"), members.alias("b")
     col = F.col
-    first_met = F.array_min(F.array_intersect("a.bands", "b.bands")) == col("a.band")  # so each pair is compared once
+    met_before = reduce(or_, ((col("a.nth") > k) & col(f"a.b{k}").eqNullSafe(col(f"b.b{k}")) & col(f"a.b{k}").isNotNull()
+                              for k in range(BANDS)))
     links = a.join(b, (col("a.band") == col("b.band")) & (col("a.component") != col("b.component"))
                    & (~col("b.apart") | (col("a.line_id") < col("b.line_id")))
-                   & first_met & _alike(col("a.set"), col("b.set"), threshold))
+                   & ~met_before & _alike(col("a.set"), col("b.set"), threshold))
     second = materialize(links.select(col("a.line_id").alias("a"), col("b.line_id").alias("b")))
     return found if second.isEmpty() else connected_components(first.unionByName(second))
 
