@@ -120,8 +120,8 @@ def near_equal_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     return found if second.isEmpty() else connected_components(first.unionByName(second))
 
 
-def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with each repeated line removed from ``text``, and ``dropped_lines``, how many went.
+def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, count_col: str | None = None) -> DataFrame:
+    """``docs`` with each repeated line removed from ``text``; ``count_col`` adds how many lines went.
 
     Every document keeps its row, also with no line left.  Lines without a word stay where
     they are and are never compared.  Lines under eight characters only match exactly.  A null
@@ -134,10 +134,11 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
               .select(F.coalesce("component", "line_id").alias("group"), "place"))
     firsts = placed.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
     dropped = (placed.join(firsts, "group").where("place != first")
-               .groupBy(F.col("place.doc_key").alias("_key")).agg(F.collect_set("place.line_no").alias("_dropped")))
-    kept = bind(F.split("text", "\n"), lambda all_lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_dropped")), lambda i: F.get(all_lines, i)), "\n"))
-    columns = [c for c in docs.columns if c != "dropped_lines"]
-    return (docs.select(*columns, _document_key().alias("_key")).join(dropped, "_key", "left")
-            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept))
-            .select(*columns, F.coalesce(F.size("_dropped"), F.lit(0)).alias("dropped_lines")))
+               .groupBy(F.col("place.doc_key").alias("key")).agg(F.collect_set("place.line_no").alias("dropped")))
+    kept = bind(F.split("row.text", "\n"), lambda all_lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("dropped")), lambda i: F.get(all_lines, i)), "\n"))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(kept)
+    columns = [(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns]
+    if count_col:
+        columns.append(F.coalesce(F.size("dropped"), F.lit(0)).alias(count_col))
+    return docs.select(_document_key().alias("key"), F.struct(*docs.columns).alias("row")).join(dropped, "key", "left").select(columns)

@@ -136,6 +136,8 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[Filling, int]]:
     packed largest first.  Where that needs more sequences than largest first alone, as it may
     for a few hundred pieces, the latter is taken.
     """
+    if not counts.any():
+        return []
     left, plan = counts.copy(), []
     for filling, amount in sorted(solve_configurations(counts).items(), key=lambda x: (-x[1], x[0])):
         times = int(min(amount, *(left[s] // n for s, n in filling)))

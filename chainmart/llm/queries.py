@@ -47,7 +47,7 @@ def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 def remove_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the lines that an earlier document or line already has."""
-    return line_dedup.deduplicate_lines(_table(spark, base, "documents")).select("doc_id", "dropped_lines", "text")
+    return line_dedup.deduplicate_lines(_table(spark, base, "documents").select("doc_id", "text"), count_col="dropped_lines")
 
 
 def predict_languages(spark: SparkSession, base: str) -> DataFrame:

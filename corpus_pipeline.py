@@ -16,14 +16,13 @@ from chainmart.session import delete_dir, new_run_dir
 def drop_rejected(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that pass the base check and the rules learned from the labelled ones."""
     rules = quality_rules.fit_quality_rules(docs, spark.read.parquet(f"{base}/labels.parquet"))
-    return quality_rules.judge_quality(docs, rules).where("_kept").select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return quality_rules.judge_quality(rows, rules).where("_kept").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, without lines that an earlier document or line already has."""
-    found = line_dedup.deduplicate_lines(docs)
-    changed = F.when(F.col("dropped_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", changed).select(docs.columns)
+    """All documents, without lines that an earlier document or line already has; ``n_chars`` follows the text."""
+    return line_dedup.deduplicate_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
