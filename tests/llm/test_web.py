@@ -17,9 +17,10 @@ def pages(spark, rows):
 def test_urls_and_rules(spark):
     rows = [("HTTP://A.Good.NET/en/x?q#f", None), ("http://good.net/de/", ""), ("https://xgood.net", None), (None, None),
             ("no host/", "<a href='//a.org/'>"), ("x://Ä.ORG:80/ü", None), ("http://net/", None), ("http://plain.com/?a://b", None)]
+    # The path of the third URL is empty, so no rule fits; its host inherits the distrust of its parent, net.
     got = {r.page_id: tuple(r)[1:] for r in url_trust.judge_urls(pages(spark, rows), RULES).collect()}
     assert got == {0: ("a.good.net", "/en/x", "good.net/en/", "allow"), 1: ("good.net", "/de/", "net/", "block"),
-                   2: ("xgood.net", "", None, "allow"), 3: ("", "", None, "allow"), 4: ("", "", None, "allow"),
+                   2: ("xgood.net", "", None, "block"), 3: ("", "", None, "allow"), 4: ("", "", None, "allow"),
                    5: ("Ä.org:80", "/ü", None, "allow"), 6: ("net", "/", "net/", "block"), 7: ("plain.com", "/", None, "allow")}
     assert url_trust.judge_urls(pages(spark, rows).limit(0), RULES).count() == 0
 
