@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,3 +87,13 @@ def day_start(day: Column) -> Column:
 def wei_to_eth(wei: Column, precision: int = 32, scale: int = 16) -> Column:
     """An exact wei amount as ETH, rounded half up to ``scale`` places."""
     return shift_down(wei, WEI_PER_ETH_PLACES, precision, scale)
+
+
+def instant(time: dt.datetime) -> Column:
+    """A time as a literal; one without a zone is UTC, whatever zone this machine is in."""
+    return F.lit((time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)).isoformat()).cast("timestamp")
+
+
+def midnight(day: dt.date) -> Column:
+    """00:00 UTC of a date."""
+    return instant(dt.datetime.combine(day, dt.time()))

@@ -16,11 +16,19 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 MAX_PRICE_TEXT_LENGTH = 20
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def trimmed(text: Column) -> Column:
+    """Text without white space around it."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def price_digits(price_text: Column) -> Column:
     """The digits of a trimmed price string, or null if it is not ``digits[n]`` of at most 20 chars."""
-    trimmed = F.trim(price_text)
-    ok = (F.length(trimmed) <= MAX_PRICE_TEXT_LENGTH) & trimmed.rlike(PRICE_TEXT)
-    return F.when(ok, F.regexp_replace(trimmed, "n$", ""))
+    text = trimmed(price_text)
+    ok = (F.length(text) <= MAX_PRICE_TEXT_LENGTH) & text.rlike(PRICE_TEXT)
+    return F.when(ok, F.regexp_replace(text, "n$", ""))
 
 
 def price_usd(digits: Column) -> Column:

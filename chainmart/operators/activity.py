@@ -27,8 +27,7 @@ def distinct_transactions(tx: DataFrame) -> DataFrame:
 
 def day_filter(ts: Column, day: dt.date) -> Column:
     """Half-open UTC day range on a bare timestamp, so Parquet row groups are skipped."""
-    start = dt.datetime.combine(day, dt.time())
-    return (ts >= F.lit(start)) & (ts < F.lit(start + dt.timedelta(days=1)))
+    return (ts >= chain.midnight(day)) & (ts < chain.midnight(day + dt.timedelta(days=1)))
 
 
 def addresses(tx: DataFrame, bucket: Column) -> DataFrame:

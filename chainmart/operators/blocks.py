@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainmart import schemas
 from chainmart.functions import chain
 
 ENTITY_TYPES = ("block", "transaction")
@@ -78,7 +77,7 @@ def enrich_blocks(blocks: DataFrame, prices: DataFrame) -> DataFrame:
 
 def unpriced_blocks(node_blocks: DataFrame, parsed: DataFrame) -> DataFrame:
     """Blocks the price producer still owes: no valid price message names them."""
-    latest = latest_block_versions(node_blocks).select("number", "timestamp")
+    latest = latest_block_versions(node_blocks, columns=["number", "timestamp"])
     valid = parsed.filter("valid").select(F.col("block").alias("number"))
     invalid = (parsed.filter(~F.col("valid") & F.col("block").isNotNull())
                .groupBy(F.col("block").alias("number")).agg(F.count(F.lit(1)).alias("invalid_messages")))
@@ -155,5 +154,3 @@ def next_block_range(node_blocks: DataFrame, last: int | None, head: int | None,
         cond = cond & (F.col("number") > F.lit(last))
     return latest_block_versions(node_blocks.filter(cond)).select("number", "fetch_id", "hash")
 
-
-BLOCK_PRICE_COLUMNS = schemas.column_names(schemas.BLOCK_PRICE)

@@ -18,12 +18,11 @@ def check_freshness(tx: DataFrame, as_of: dt.date) -> DataFrame:
     day_rows = rows of the day before ``as_of``, copies counted.
     """
     day_before = as_of - dt.timedelta(days=1)
-    midnight = dt.datetime.combine(as_of, dt.time())
     return tx.agg(
         F.max("ingested_at").alias("latest_ingest"),
         F.count_if(day_filter(F.col("block_timestamp"), day_before)).alias("day_rows"),
     ).select(F.lit(as_of).alias("as_of"), "latest_ingest",
-             F.coalesce(F.col("latest_ingest") >= F.lit(midnight), F.lit(False)).alias("ready"),
+             F.coalesce(F.col("latest_ingest") >= chain.midnight(as_of), F.lit(False)).alias("ready"),
              "day_rows")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from chainmart.functions import chain
 from chainmart.operators.candles import daily_ohlc, with_indicators
 
-# Narrowed operand types keep 17+ fractional digits in Spark's decimal products; a
-# minute volume over 10^12 ETH (or 10^8 ETH for the mean-price rule) would fail loudly.
+# A narrowed operand type keeps 17 fractional digits in Spark's decimal products; a
+# minute volume over 10^12 ETH would fail loudly.
 VOLUME_FOR_PRODUCT = "decimal(28,16)"
 
 
@@ -44,20 +44,16 @@ def daily_volume_usd(minutes: DataFrame, block_price: DataFrame) -> DataFrame:
 def daily_volume_usd_mean_price(minutes: DataFrame, block_price: DataFrame) -> DataFrame:
     """Per UTC day with each minute priced once, at the mean price of its blocks.
 
-    ``volume * mean`` is computed as ``volume * sum(prices) / n`` so the mean itself is
-    never rounded before it is multiplied.
+    A minute's value is the mean of ``volume * price`` over its blocks, so the mean price
+    itself is never rounded before it is multiplied.
     """
-    per_minute = (_blocks_by_minute(block_price).groupBy("minute")
-                  .agg(F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("blocks")))
-    m = minutes.join(per_minute, minutes["block_timestamp"] == per_minute["minute"], "inner")
-    vol = F.col("volume_eth")
-    precise = (vol.cast("decimal(24,16)") * F.col("price_sum").cast("decimal(18,8)")) \
-        / F.col("blocks").cast("decimal(10,0)")
-    coarse = (vol * F.col("price_sum").cast("decimal(18,8)")) / F.col("blocks").cast("decimal(10,0)")
-    usd = F.when(F.abs(vol) < F.lit(10 ** 8), precise).otherwise(coarse)
-    return (m.groupBy(chain.utc_day(F.col("minute")).alias("day"))
+    usd = F.col("volume_eth").cast(VOLUME_FOR_PRODUCT) * F.col("price")
+    per_minute = (minute_block_pairs(minutes, block_price).groupBy("minute")
+                  .agg(F.first("tx_count").alias("tx_count"),
+                       (F.sum(usd) / F.count(F.lit(1)).cast("decimal(10,0)")).alias("usd")))
+    return (per_minute.groupBy(chain.utc_day(F.col("minute")).alias("day"))
             .agg(F.sum("tx_count").cast("bigint").alias("tx_count"),
-                 F.sum(usd).cast("decimal(32,12)").alias("volume_usd")))
+                 F.sum("usd").cast("decimal(32,12)").alias("volume_usd")))
 
 
 def indicator_spreads(block_price: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmart.functions import chain
 from chainmart.functions.metrics import series_key
 
 # Dashboard panels: (panel, metric name, multiplier, divisor); value * multiplier / divisor.
@@ -28,9 +29,9 @@ PANELS = (
 
 def _time_range(df: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
     if start is not None:
-        df = df.filter(F.col("ts") >= F.lit(start))
+        df = df.filter(F.col("ts") >= chain.instant(start))
     if end is not None:
-        df = df.filter(F.col("ts") < F.lit(end))
+        df = df.filter(F.col("ts") < chain.instant(end))
     return df
 
 

@@ -22,10 +22,10 @@ SELECT name, series, sample_id, ts, value FROM (
 WHERE rn = 1
 """
 
-# The CPU panel of the first host reporting it, the default of the series query.
+# CPU load of the first host reporting it, the default of the series query.
 METRIC_SERIES_SQL = """
 WITH h AS (SELECT min(labels['host']) AS host FROM node_metrics WHERE name = 'jvm_cpu_load')
-SELECT s.sample_id, s.ts, s.value * 100.0 AS value
+SELECT s.sample_id, s.ts, s.value AS value
 FROM node_metrics s JOIN h ON s.labels['host'] = h.host
 WHERE s.name = 'jvm_cpu_load'
 """

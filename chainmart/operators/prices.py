@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chainmart.functions.decimals import try_shift_down
 from chainmart.functions.prices import (first_price_token, integer_or_null, price_digits,
-                                        price_usd, MAX_PRICE_TEXT_LENGTH, PRICE_TEXT)
+                                        price_usd, trimmed, MAX_PRICE_TEXT_LENGTH, PRICE_TEXT)
 
 # Declared message schema of the price topic; the corrupt-record column catches text
 # that is not a JSON object.
@@ -21,7 +21,9 @@ REJECT_REASONS = ("malformed", "block", "price_missing", "price_format", "price_
 
 def _decoded(feed: DataFrame) -> DataFrame:
     msg = F.from_json(F.col("payload"), MESSAGE_SCHEMA, _JSON_OPTIONS)
-    is_object = F.col("payload").isNotNull() & msg.isNotNull() & msg["_malformed"].isNull()
+    # The parser stops after the object; as the only item of an array, text after it is an error.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    is_object = F.coalesce(msg.isNotNull() & msg["_malformed"].isNull() & alone, F.lit(False))
     return feed.select(
         "*",
         is_object.alias("_is_object"),
@@ -53,8 +55,8 @@ def parse_price_messages(feed: DataFrame) -> DataFrame:
 def reject_invalid_messages(feed: DataFrame) -> DataFrame:
     """Messages that cannot be used, each with the first reason that applies."""
     d = _decoded(feed)
-    trimmed = F.trim(F.col("_price_text"))
-    well_formed = (F.length(trimmed) <= MAX_PRICE_TEXT_LENGTH) & trimmed.rlike(PRICE_TEXT)
+    text = trimmed(F.col("_price_text"))
+    well_formed = (F.length(text) <= MAX_PRICE_TEXT_LENGTH) & text.rlike(PRICE_TEXT)
     reason = (
         F.when(~F.col("_is_object"), F.lit("malformed"))
         .when(F.col("_block").isNull(), F.lit("block"))

@@ -121,12 +121,25 @@ def score_with_predict_fn(tensors: DataFrame, make_predict_fn: Callable, batch_s
     """Score with any model loaded by ``make_predict_fn`` (e.g. an ONNX or Keras network).
 
     The network takes each tensor as shape (4, 30, 1), the row-major 30 x 4 values read
-    without transposing; its first output is the score.
+    without transposing; its first output is the score.  Several
+    outputs may come as the columns of one array, a list or a dict of arrays.
     """
     from pyspark.ml.functions import predict_batch_udf
     from pyspark.sql.types import DoubleType
 
-    scorer = predict_batch_udf(make_predict_fn, return_type=DoubleType(), batch_size=batch_size,
+    def make_first_output() -> Callable:
+        predict = make_predict_fn()
+
+        def first_output(batch):
+            found = predict(batch)
+            if isinstance(found, dict):
+                found = list(found.values())
+            outputs = found[0] if isinstance(found, (list, tuple)) else found
+            return outputs.reshape(len(batch), -1)[:, 0]
+
+        return first_output
+
+    scorer = predict_batch_udf(make_first_output, return_type=DoubleType(), batch_size=batch_size,
                                input_tensor_shapes=[[len(FEATURES), SEQUENCE_ROWS, 1]])
     return tensors.select("block_timestamp", scorer("tensor").alias("score"))
 

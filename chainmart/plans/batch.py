@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainmart.functions import chain
 from chainmart.operators import activity, blocks, candles, checks, features, prices, scoring
-from chainmart.plans.tables import (block_price_rows, block_price_table, minute_table,
+from chainmart.plans.tables import (ENRICH_INPUT, block_price_rows, block_price_table, minute_table,
                                     model_input_table, model_prediction_table)
 from chainmart.session import new_run_dir
 from chainmart.sources import tables as src
@@ -30,15 +31,18 @@ def minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.minute_activity(src.rollup_transactions(spark, base_dir))
 
 
-def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily features over all input, not stored."""
-    return features.daily_features(block_price(spark, base_dir), minutes(spark, base_dir))
+def model_input(spark: SparkSession, base_dir: str, before: dt.date | None = None) -> DataFrame:
+    """Daily features over all input, or over the days before a date, not stored."""
+    if before is None:
+        return features.daily_features(block_price(spark, base_dir), minutes(spark, base_dir))
+    fetches = src.node_blocks(spark, base_dir).filter(F.col("timestamp") < F.unix_seconds(chain.midnight(before)))
+    tx = src.rollup_transactions(spark, base_dir).filter(F.col("block_timestamp") < chain.midnight(before))
+    return features.daily_features(block_price_rows(fetches, src.price_feed(spark, base_dir)), activity.minute_activity(tx))
 
 
 def last_transaction_day(spark: SparkSession, base_dir: str) -> dt.date | None:
     """UTC date of the newest transaction (one aggregate value)."""
-    row = src.rollup_transactions(spark, base_dir).agg(F.max("block_timestamp").alias("t")).collect()[0]
-    return None if row["t"] is None else row["t"].date()
+    return src.rollup_transactions(spark, base_dir).agg(chain.utc_day(F.max("block_timestamp"))).collect()[0][0]
 
 
 def default_as_of(spark: SparkSession, base_dir: str) -> dt.date:
@@ -122,7 +126,10 @@ def daily_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_candles(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    as_of = as_of or default_as_of(spark, base_dir)
+    """The newest candles before ``as_of``, by default the day after the newest block."""
+    if as_of is None:
+        newest = src.node_blocks(spark, base_dir).agg(chain.utc_day(chain.block_time(F.max("timestamp")))).collect()[0][0]
+        as_of = (newest or dt.date.min) + dt.timedelta(days=1)
     return candles.latest_candles(candles.daily_ohlc(block_price(spark, base_dir)), as_of)
 
 
@@ -193,22 +200,25 @@ def price_as_of_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def block_price_from_feed_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """block_price with the price taken from on-chain feed updates (as-of the block)."""
-    latest = blocks.latest_block_versions(src.node_blocks(spark, base_dir))
+    latest = blocks.latest_block_versions(blocks.with_withdrawal_total(src.node_blocks(spark, base_dir)), columns=ENRICH_INPUT)
     as_of = prices.price_as_of_block(latest.select("number"), src.feed_rounds(spark, base_dir))
     fitting = as_of.select("block", F.col("price").try_cast("decimal(16,8)").alias("price")) \
         .filter(F.col("price").isNotNull())
-    return blocks.enrich_blocks(latest, fitting)
+    return blocks.enrich_columns(latest.join(fitting.withColumnRenamed("block", "number"), "number"))
 
 
 def last_stored_block(spark: SparkSession, base_dir: str) -> DataFrame:
-    return blocks.last_stored_block(block_price(spark, base_dir))
+    """The highest block with a price: only numbers are read, no block is enriched."""
+    priced = prices.parse_price_messages(src.price_feed(spark, base_dir)).filter("valid").select("block")
+    numbers = src.node_blocks(spark, base_dir).select(F.col("number").alias("block"))
+    return blocks.last_stored_block(numbers.join(priced, "block", "left_semi"))
 
 
 def next_block_range(spark: SparkSession, base_dir: str, lag: int = 0, size: int = 1000,
                      end: int | None = None) -> DataFrame:
     """Next blocks to export after the last stored block, behind the head."""
     nb = src.node_blocks(spark, base_dir)
-    last = blocks.last_stored_block(block_price(spark, base_dir)).collect()[0]["last_block"]
+    last = last_stored_block(spark, base_dir).collect()[0]["last_block"]
     bounds = blocks.block_bounds(nb).collect()[0]
     return blocks.next_block_range(nb, last, bounds["head"], bounds["first"], lag, size, end)
 

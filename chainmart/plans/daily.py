@@ -17,7 +17,6 @@ is collected once for its checks and written from there instead of being recompu
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +61,6 @@ class DailyStores:
         return model_prediction_table(self.spark, f"{self.root}/model_prediction")
 
 
-def _midnight(day: dt.date) -> dt.datetime:
-    return dt.datetime.combine(day, dt.time())
-
-
 def _frame(spark: SparkSession, rows: list, schema) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -112,7 +107,7 @@ def feature_row_for_day(block_price: DataFrame, minutes: DataFrame, as_of: dt.da
     that day's blocks, so a replay passes ``daily_candles`` computed once.
     """
     day = as_of - dt.timedelta(days=1)
-    closed = block_price.filter(F.col("block_timestamp") < F.lit(_midnight(as_of)))
+    closed = block_price.filter(F.col("block_timestamp") < chain.midnight(as_of))
     all_candles = daily_candles if daily_candles is not None else candles.daily_ohlc(closed)
     recent = candles.latest_candles(all_candles, as_of, candles.CANDLE_LOOKBACK)
     lines = candles.with_indicators(recent.select("day", "close"))
@@ -140,7 +135,7 @@ def feature_step(spark: SparkSession, block_price: DataFrame, minutes: DataFrame
     row["model_input_id"], stored = serial_id_for(stores.features.read(), "block_timestamp",
                                                   row["block_timestamp"], "model_input_id")
     frame = _frame(spark, [row], schemas.MODEL_INPUT)
-    _store_day(stores.features, frame, row["block_timestamp"].date(), stored)
+    _store_day(stores.features, frame, as_of - dt.timedelta(days=1), stored)
     return frame
 
 
@@ -151,7 +146,7 @@ def prediction_for_day(model_input: DataFrame, as_of: dt.date, scaler: scoring.A
     tensors = scoring.feature_tensors(scoring.feature_sequences(newest), scaler)
     return scoring.score_sequences(tensors, model).select(
         F.lit(None).cast("int").alias("model_prediction_id"),
-        F.lit(_midnight(as_of)).alias("block_timestamp"),
+        chain.midnight(as_of).alias("block_timestamp"),
         F.col("score").cast("decimal(16,8)").alias("predict_result"))
 
 
@@ -198,7 +193,7 @@ def seed_stores_before(spark: SparkSession, base_dir: str, as_of: dt.date, store
     day rank), so the stores are written in one pass instead of day by day.
     """
     day = as_of - dt.timedelta(days=1)
-    cutoff = F.lit(_midnight(day))
+    cutoff = chain.midnight(day)
     stores.block_price.merge(batch.block_price_rows(src.node_blocks(spark, base_dir),
                                                     src.price_feed(spark, base_dir), with_version=True))
     earlier_minutes = activity.minute_activity(
@@ -209,7 +204,7 @@ def seed_stores_before(spark: SparkSession, base_dir: str, as_of: dt.date, store
     stores.features.merge(feats)
     scaler, model = batch.load_scoring(spark, base_dir)
     preds = scoring.daily_prediction(stores.features.read(), scaler, model) \
-        .filter(F.col("block_timestamp") < F.lit(_midnight(as_of)))
+        .filter(F.col("block_timestamp") < chain.midnight(as_of))
     stores.predictions.merge(preds)
 
 
@@ -244,7 +239,7 @@ def run_daily_prediction_for_day(spark: SparkSession, base_dir: str, as_of: dt.d
     as_of = as_of or batch.default_as_of(spark, base_dir)
     stores = stores or _stores(spark, "daily")
     scaler, model = batch.load_scoring(spark, base_dir)
-    return prediction_step(spark, batch.model_input(spark, base_dir), as_of, scaler, model, stores)
+    return prediction_step(spark, batch.model_input(spark, base_dir, before=as_of), as_of, scaler, model, stores)
 
 
 def run_daily_batch(spark: SparkSession, base_dir: str, as_of: dt.date | None = None,
@@ -264,53 +259,49 @@ def run_daily_batch(spark: SparkSession, base_dir: str, as_of: dt.date | None =
         return spark.createDataFrame([], schemas.MODEL_PREDICTION)
 
 
-def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | None = None,
-                     minute_workers: int = 4) -> DataFrame:
-    """Replay the daily run for every day of the data, from empty stores, in date order.
+def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | None = None) -> DataFrame:
+    """Replay the daily run for every day of the data, in date order, from empty stores unless given.
 
     The block_price table is first brought up to date (as the enrichment stream keeps
-    it).  A day's minute step touches only that day's partition and reads only the
-    transactions, so the minute steps of all days run first, a few at a time; the
-    feature and prediction steps then run day by day against the stores left by the day
-    before.  A day whose minute step failed is skipped whole, as is a day whose feature
-    or prediction step fails.  Returns the final prediction table.
+    it).  A day's minutes depend only on its transactions, so one pass over them rolls up
+    all days and writes each to its partition; the feature and prediction steps then run
+    day by day against the stores left by the day before.  A day without transactions, or
+    whose minutes were stored already, is skipped whole, as is a day whose feature or
+    prediction step fails.  Returns the final prediction table.
     """
     stores = stores or _stores(spark, "replay")
     tx = src.rollup_transactions(spark, base_dir)
-    span = tx.agg(F.min("block_timestamp").alias("lo"), F.max("block_timestamp").alias("hi")).collect()[0]
+    span = tx.agg(chain.utc_day(F.min("block_timestamp")).alias("lo"), chain.utc_day(F.max("block_timestamp")).alias("hi")).collect()[0]
     if span["lo"] is None:
         return stores.predictions.read()
     stores.block_price.merge(batch.block_price_rows(src.node_blocks(spark, base_dir),
                                                     src.price_feed(spark, base_dir), with_version=True))
     scaler, model = batch.load_scoring(spark, base_dir)
-    first = span["lo"].date() + dt.timedelta(days=1)
-    days = [first + dt.timedelta(days=i) for i in range((span["hi"].date() - span["lo"].date()).days + 1)]
+    first = span["lo"] + dt.timedelta(days=1)
+    days = [first + dt.timedelta(days=i) for i in range((span["hi"] - span["lo"]).days + 1)]
 
-    def minutes_of(as_of: dt.date) -> bool:
-        try:
-            minute_step(spark, tx, as_of, stores)
-            return True
-        except (StepFailed, KeyClash):
-            return False
+    def stored_days() -> set[dt.date]:  # one value for each day
+        return {r[0] for r in stores.minutes.read().select(chain.utc_day(F.col("block_timestamp"))).distinct().collect()}
 
-    with ThreadPoolExecutor(max_workers=minute_workers) as pool:
-        rolled = dict(zip(days, pool.map(minutes_of, days)))
+    before = stored_days()
+    new = activity.minute_activity(tx.filter(~chain.utc_day(F.col("block_timestamp")).isin(before)) if before else tx)
+    stores.minutes.merge(new)
+    rolled = stored_days() - before
 
     # block_price does not change during the replay: it is read once and kept in memory
     # (one row per block), and so are its daily candles (one row per day).
     block_price = stores.block_price.read().cache()
     daily_candles = candles.daily_ohlc(block_price).cache()
-    stored_features = 0
+    stored_features = stores.features.read().filter(F.col("block_timestamp") < chain.midnight(span["lo"])).count()
     try:
         for as_of in days:
-            if not rolled[as_of]:
-                continue
             day = as_of - dt.timedelta(days=1)
+            if day not in rolled:
+                continue
             try:
                 feature_step(spark, block_price, stores.minutes.read_partition(day), as_of, stores, daily_candles)
                 stored_features += 1
-                # The stores started empty, so with fewer than 30 stored feature rows the
-                # prediction step is known to fail without running it.
+                # With fewer than 30 earlier feature rows in the store the prediction step would fail.
                 if stored_features >= scoring.SEQUENCE_ROWS:
                     prediction_step(spark, stores.features.read(), as_of, scaler, model, stores)
             except (StepFailed, KeyClash):

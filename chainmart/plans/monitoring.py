@@ -7,23 +7,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.operators import metrics
+from chainmart.functions import chain
+from chainmart.operators import activity, metrics
 from chainmart.plans import batch
+from chainmart.plans.tables import block_price_rows
 from chainmart.sources import tables as src
 
 
 def _in_range(df: DataFrame, column: str, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
     if start is not None:
-        df = df.filter(F.col(column) >= F.lit(start))
+        df = df.filter(F.col(column) >= chain.instant(start))
     if end is not None:
-        df = df.filter(F.col(column) < F.lit(end))
+        df = df.filter(F.col(column) < chain.instant(end))
     return df
 
 
 def metric_series(spark: SparkSession, base_dir: str, name: str = "jvm_cpu_load", host: str | None = None,
-                  factor: float = 100.0, start: dt.datetime | None = None,
+                  factor: float = 1.0, start: dt.datetime | None = None,
                   end: dt.datetime | None = None) -> DataFrame:
-    """One metric of one host; by default the CPU panel of the first host that reports it."""
+    """One metric of one host; by default the CPU load of the first host that reports it.
+
+    The dashboard shows percent: ``factor=100``.
+    """
     samples = src.node_metrics(spark, base_dir)
     if host is None:
         first = (samples.filter(F.col("name") == F.lit(name))
@@ -44,14 +49,21 @@ def latest_metric(spark: SparkSession, base_dir: str, start: dt.datetime | None
 def dashboard_price_trend(spark: SparkSession, base_dir: str, start: dt.datetime | None = None,
                           end: dt.datetime | None = None) -> DataFrame:
     """Block prices and burned ETH over ``[start, end)`` (default: everything), in time order."""
-    rows = _in_range(batch.block_price(spark, base_dir), "block_timestamp", start, end)
+    fetches = src.node_blocks(spark, base_dir)
+    if start is not None or end is not None:  # resolve only blocks that may lie in the range
+        numbers = _in_range(fetches.select("number", chain.block_time(F.col("timestamp")).alias("t")), "t", start, end)
+        fetches = fetches.join(numbers.select("number").distinct(), "number", "left_semi")
+    rows = _in_range(block_price_rows(fetches, src.price_feed(spark, base_dir)), "block_timestamp", start, end)
     return rows.select("block", "block_timestamp", "price", "burned_eth").orderBy("block_timestamp", "block")
 
 
 def dashboard_chain_activity(spark: SparkSession, base_dir: str, start: dt.datetime | None = None,
                              end: dt.datetime | None = None) -> DataFrame:
     """Minute activity over ``[start, end)``, in time order."""
-    return _in_range(batch.minutes(spark, base_dir), "block_timestamp", start, end).orderBy("block_timestamp")
+    # The last minute may begin just before `end`, so its transactions are read to the end of that minute.
+    until = end + dt.timedelta(minutes=1) if end is not None else None
+    tx = _in_range(src.rollup_transactions(spark, base_dir), "block_timestamp", start, until)
+    return _in_range(activity.minute_activity(tx), "block_timestamp", start, end).orderBy("block_timestamp")
 
 
 def dashboard_predictions(spark: SparkSession, base_dir: str, start: dt.datetime | None = None,

@@ -8,9 +8,11 @@ rewrites only the partitions its rows touch:
    the newest version when the table tracks one) and staged in a sibling folder;
 2. the staged partitions replace the live ones with a dynamic partition overwrite.
 
-A complete stage (its ``_SUCCESS`` marker) is reused when a merge with the same token
-is repeated, so a merge that failed during step 2 finishes from the stage instead of
-from half-replaced partitions.  One writer per table is assumed.
+A merge with a token can be repeated after a failure: a complete stage (its ``_SUCCESS``
+marker) is then used again, so that step 2 does not start from half-replaced partitions.
+The stage is removed once the table is written.  A token names one merge for ever, so a
+stream's token holds the stream's own id beside the batch number.  The first merge into an
+empty table needs no stage.  One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chainmart.session import delete_dir
+
 
 class KeyClash(RuntimeError):
     """An append found keys that are already stored; nothing was written."""
@@ -43,13 +47,12 @@ class StoredTable:
 
     ``schema`` lists the declared columns; ``extra`` columns (such as a source version)
     are stored too but not returned by :meth:`read`.  ``partition_by`` is a
-    (column name, expression) pair computed from the row.  ``single_file`` keeps an
-    unpartitioned table whose size is bounded (one row per day) in one file.
+    (column name, expression) pair computed from the row.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str],
                  partition_by: tuple[str, Column] | None = None, version: str | None = None,
-                 extra: Sequence[str] = (), single_file: bool = False):
+                 extra: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -57,7 +60,6 @@ class StoredTable:
         self.partition_by = partition_by
         self.version = version
         self.extra = list(extra) + ([version] if version and version not in extra else [])
-        self.single_file = single_file
 
     # -- reading -----------------------------------------------------------------
     def exists(self) -> bool:
@@ -149,46 +151,30 @@ class StoredTable:
         new = self._with_partition(rows)
         token = token or uuid.uuid4().hex
         stage = f"{self.path}.staging/{token}"
-        if not path_exists(self.spark, f"{stage}/_SUCCESS"):
-            if self.exists():
-                old = self._raw()
-                if self.partition_by is not None:
-                    touched = touched if touched is not None else self._touched(new)
-                    if not touched:
-                        return
-                    old = old.filter(F.col(self.partition_by[0]).isin(touched))
-                combined = self._combine(old, new)
-            else:
-                combined = self._combine(new.limit(0), new) if self.version else new.select(*self._stored_columns())
-            if self.partition_by is not None:
-                # One task per partition value: each partition is written as one file.
-                combined = combined.repartition(F.col(self.partition_by[0]))
-            elif self.single_file:
-                combined = combined.coalesce(1)
-            writer = combined.write.mode("overwrite")
-            if self.partition_by is not None:
-                writer = writer.partitionBy(self.partition_by[0])
-            writer.parquet(stage)
-        if not self._holds_data(stage):
+        if not self.exists():
+            columns = self._stored_columns()
+            self._write(self._combine(new.limit(0), new) if self.version else new.select(*columns), self.path)
             return
-        staged = self.spark.read.parquet(stage)
-        writer = staged.select(*self._stored_columns()).write.mode("overwrite")
-        if self.partition_by is not None:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by[0])
-        writer.parquet(self.path)
-
-    def append_new(self, rows: DataFrame, token: str | None = None, touched: list | None = None) -> None:
-        """Append rows whose keys are not stored yet; any clash refuses the whole load."""
-        if self.exists():
-            new = self._with_partition(rows)
-            stored = self._raw()
+        if not path_exists(self.spark, f"{stage}/_SUCCESS"):
+            old = self._raw()
             if self.partition_by is not None:
                 touched = touched if touched is not None else self._touched(new)
-                stored = stored.filter(F.col(self.partition_by[0]).isin(touched))
-            clash = new.select(*self.key).join(stored.select(*self.key), self.key, "left_semi").limit(1).collect()
-            if clash:
-                raise KeyClash(f"key already stored in {self.path}: {clash[0].asDict()}")
-        self.merge(rows, token, touched)
+                if not touched:
+                    return
+                old = old.filter(F.col(self.partition_by[0]).isin(touched))
+            self._write(self._combine(old, new), stage)
+        if self._holds_data(stage):
+            self._write(self.spark.read.parquet(stage).select(*self._stored_columns()), self.path)
+        delete_dir(self.spark, stage)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Write rows to ``path``, replacing only the partitions that they fall in."""
+        writer = rows.write.mode("overwrite")
+        if self.partition_by is not None:
+            # One task per partition value: each partition is written as one file.
+            writer = (rows.repartition(F.col(self.partition_by[0])).write.mode("overwrite")
+                      .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by[0]))
+        writer.parquet(path)
 
 
 def serial_id_for(stored: DataFrame, key: str, value, id_col: str) -> tuple[int, bool]:

@@ -2,7 +2,7 @@
 
 The join is a stream-stream inner join on the block number with no time bound, so a
 price that arrives hours after its block (or the reverse) still matches; its state is
-kept in the checkpoint (use the RocksDB state store provider for large state).  Each
+kept in the checkpoint, on disk under the session's RocksDB state store.  Each
 micro-batch upserts its pairs into the keyed block_price table.  Every stored row keeps
 the source version of its pair (block fetch time and id, price message time and id)
 and a merge keeps the newest pair per block, so the stored table after the streams
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from chainmart import schemas
 from chainmart.operators import blocks as block_ops
 from chainmart.operators import prices as price_ops
-from chainmart.plans.tables import SOURCE_VERSION, block_price_table, source_version
-from chainmart.streaming.sources import read_stream, run_to_end
+from chainmart.plans.store import StoredTable
+from chainmart.plans.tables import ENRICH_INPUT, SOURCE_VERSION, block_price_table, source_version
+from chainmart.streaming.sources import merge_token, read_stream, run_to_end
 
 
 def valid_prices(feed: DataFrame) -> DataFrame:
@@ -27,16 +28,30 @@ def valid_prices(feed: DataFrame) -> DataFrame:
             .select(F.col("block").alias("price_block"), "price", "msg_id", "received_at"))
 
 
+def narrow_blocks(blocks: DataFrame) -> DataFrame:
+    """Only what the enrichment reads, withdrawals summed, so that join state stays small."""
+    return block_ops.with_withdrawal_total(blocks).select(*ENRICH_INPUT)
+
+
+def upsert_pairs(table: StoredTable, batch: DataFrame, token: str) -> None:
+    """Merge one micro-batch of pairs; the batch is kept meanwhile, since a merge reads it more than once."""
+    rows = enrich_pairs(batch).persist()
+    try:
+        table.merge(rows, token=token)
+    finally:
+        rows.unpersist()
+
+
 def block_price_pairs(blocks: DataFrame, feed: DataFrame) -> DataFrame:
     """Every (block fetch, valid price message) pair with equal block number."""
     prices = valid_prices(feed)
+    blocks = narrow_blocks(blocks)
     return blocks.join(prices, blocks["number"] == prices["price_block"], "inner")
 
 
 def enrich_pairs(pairs: DataFrame) -> DataFrame:
     """block_price rows with their source version, from joined pairs."""
-    withdrawn = block_ops.with_withdrawal_total(pairs)
-    return block_ops.enrich_columns(withdrawn.withColumn(SOURCE_VERSION, source_version()), (SOURCE_VERSION,))
+    return block_ops.enrich_columns(pairs.withColumn(SOURCE_VERSION, source_version()), (SOURCE_VERSION,))
 
 
 def start_block_price_stream(spark: SparkSession, blocks_path: str, prices_path: str, store: str,
@@ -52,7 +67,7 @@ def start_block_price_stream(spark: SparkSession, blocks_path: str, prices_path:
     table = block_price_table(spark, store)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(enrich_pairs(batch), token=f"epoch-{epoch_id}")
+        upsert_pairs(table, batch, merge_token(spark, f"{checkpoint}/join", epoch_id))
 
     def trigger(writer):
         if processing_time:
@@ -97,7 +112,7 @@ def run_bounded_block_price_stream(spark: SparkSession, blocks_path: str, prices
     received within ``window_hours`` of the block fetch.  Watermarks on both arrival
     times let Spark evict join state older than the window; later partners are dropped.
     """
-    blocks = read_stream(spark, blocks_path, schemas.NODE_BLOCKS, files_per_trigger) \
+    blocks = narrow_blocks(read_stream(spark, blocks_path, schemas.NODE_BLOCKS, files_per_trigger)) \
         .withWatermark("fetched_at", watermark)
     feed = read_stream(spark, prices_path, schemas.PRICE_FEED, files_per_trigger)
     prices = valid_prices(feed).withWatermark("received_at", watermark)
@@ -108,7 +123,7 @@ def run_bounded_block_price_stream(spark: SparkSession, blocks_path: str, prices
     table = block_price_table(spark, store)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(enrich_pairs(batch), token=f"epoch-{epoch_id}")
+        upsert_pairs(table, batch, merge_token(spark, checkpoint, epoch_id))
 
     query = (blocks.join(prices, cond, "inner").writeStream
              .option("checkpointLocation", checkpoint).foreachBatch(upsert)

@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainmart import schemas
+from chainmart.plans.store import path_exists
 from chainmart.streaming.sources import read_stream, run_to_end
 
 
 def run_paced_block_ingest(spark: SparkSession, blocks_path: str, sink: str, checkpoint: str,
-                           files_per_batch: int = 1) -> DataFrame:
-    """Take block fetches from the landing folder a few files per micro-batch.
+                           rows_per_batch: int = 10) -> DataFrame:
+    """Take block fetches from the landing folder in batches of at most ``rows_per_batch``.
 
-    Producers write landing files of at most n rows in fetch order, so each batch holds
-    at most ``files_per_batch * n`` rows; the checkpoint resumes after the last file
-    taken.  Each row is recorded with the index of the batch that took it.
+    One landing file is read at a time, oldest first, and cut into batches in fetch order,
+    whatever its size.  The checkpoint resumes after the last file taken; a repeated file
+    gets the same batches.  Each row is recorded with the index of the batch that took it.
     """
-    blocks = read_stream(spark, blocks_path, schemas.NODE_BLOCKS, files_per_batch)
+    blocks = read_stream(spark, blocks_path, schemas.NODE_BLOCKS, 1)
 
     def record(batch: DataFrame, epoch_id: int) -> None:
-        (batch.select("fetch_id", "number", F.lit(epoch_id).cast("bigint").alias("batch_index"))
-         .write.mode("overwrite").parquet(f"{sink}/batch={epoch_id}"))
+        last = None
+        if path_exists(spark, sink):
+            last = spark.read.parquet(sink).filter(F.col("file") < epoch_id).agg(F.max("batch_index")).first()[0]
+        nth = F.row_number().over(Window.orderBy("fetch_id")) - 1  # over the rows of one file
+        index = F.floor(nth / rows_per_batch) + (0 if last is None else last + 1)
+        (batch.select("fetch_id", "number", index.cast("bigint").alias("batch_index"))
+         .write.mode("overwrite").parquet(f"{sink}/file={epoch_id}"))
 
     query = (blocks.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(record).trigger(availableNow=True).start())

@@ -20,7 +20,10 @@ from chainmart.functions.metrics import series_key
 from chainmart.operators import activity
 from chainmart.plans.store import StoredTable, path_exists
 from chainmart.plans.tables import minute_table
-from chainmart.streaming.sources import read_stream, run_to_end
+from chainmart.streaming.sources import merge_token, read_stream, run_to_end
+
+#: Files that one micro-batch adds to a day of seen transactions, at most.
+FILES_PER_DAY = 8
 
 LATEST_METRIC = T.StructType([
     T.StructField("name", T.StringType()),
@@ -31,8 +34,7 @@ LATEST_METRIC = T.StructType([
 ])
 
 
-def update_minutes(spark: SparkSession, batch: DataFrame, epoch_id: int, seen_path: str,
-                   minutes: StoredTable) -> None:
+def update_minutes(spark: SparkSession, batch: DataFrame, token: str, seen_path: str, minutes: StoredTable) -> None:
     """Fold one micro-batch of transactions into the stored minute table.
 
     New transactions (by tx_hash, within their day) are appended to the seen table;
@@ -40,19 +42,22 @@ def update_minutes(spark: SparkSession, batch: DataFrame, epoch_id: int, seen_pa
     batch appends nothing twice and recomputes the same minutes, so it is idempotent.
     """
     cols = [f.name for f in schemas.ROLLUP_TRANSACTIONS.fields]
-    arrived = batch.select(*cols).withColumn("day", chain.utc_day(F.col("block_timestamp")))
+    arrived = batch.select(*cols).withColumn("day", chain.utc_day(F.col("block_timestamp"))).persist()
     days = [r[0] for r in arrived.select("day").distinct().collect()]
     if not days:
+        arrived.unpersist()
         return
     new = arrived.dropDuplicates(["tx_hash"])
     if path_exists(spark, seen_path):
         known = spark.read.parquet(seen_path).filter(F.col("day").isin(days)).select("day", "tx_hash")
         new = new.join(known, ["day", "tx_hash"], "left_anti")
-    new.repartition("day").write.mode("append").partitionBy("day").parquet(seen_path)
+    # A day may hold most of a batch, so each is written by several tasks.
+    new.repartition("day", F.pmod(F.hash("tx_hash"), F.lit(FILES_PER_DAY))).write.mode("append").partitionBy("day").parquet(seen_path)
     stored = spark.read.parquet(seen_path).filter(F.col("day").isin(days))
     touched = arrived.select(chain.minute_start(F.col("block_timestamp")).alias("minute")).distinct()
     rows = stored.join(touched, chain.minute_start(stored["block_timestamp"]) == touched["minute"], "left_semi")
-    minutes.merge(activity.minute_activity(rows.drop("day")), token=f"epoch-{epoch_id}")
+    minutes.merge(activity.minute_activity(rows.drop("day")), token=token)
+    arrived.unpersist()
 
 
 def run_minute_activity_stream(spark: SparkSession, tx_path: str, store: str, checkpoint: str,
@@ -62,7 +67,7 @@ def run_minute_activity_stream(spark: SparkSession, tx_path: str, store: str, ch
     seen_path = f"{store}/seen_transactions"
     minutes = minute_table(spark, f"{store}/transactions")
     query = (tx.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda b, e: update_minutes(spark, b, e, seen_path, minutes))
+             .foreachBatch(lambda b, e: update_minutes(spark, b, merge_token(spark, checkpoint, e), seen_path, minutes))
              .trigger(availableNow=True).start())
     run_to_end(query)
     return minutes.read()
@@ -92,7 +97,7 @@ def run_latest_metric_stream(spark: SparkSession, samples_path: str, store: str,
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select("name", "series", "s.sample_id", "s.ts", "s.value",
                             F.struct("s.ts", "s.sample_id").alias("version"))
-        table.merge(rows, token=f"epoch-{epoch_id}")
+        table.merge(rows, token=merge_token(spark, checkpoint, epoch_id))
 
     query = (newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(upsert).trigger(availableNow=True).start())

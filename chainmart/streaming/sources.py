@@ -7,6 +7,8 @@ default is a folder of Parquet files, picked up oldest first.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,6 +21,12 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.load(path)
 
 
+def merge_token(spark: SparkSession, checkpoint: str, epoch_id: int) -> str:
+    """A name for one micro-batch of one stream; batch numbers start again with a new checkpoint."""
+    stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{stream}-{epoch_id}"
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
