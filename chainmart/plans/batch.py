@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.functions import chain
-from chainmart.operators import activity, blocks, candles, checks, features, prices, scoring
+from chainmart.operators import activity, blocks, candles, checks, features, ledger, prices, scoring
 from chainmart.plans.tables import (ENRICH_INPUT, block_price_rows, block_price_table, minute_table,
                                     model_input_table, model_prediction_table)
 from chainmart.session import new_run_dir
@@ -161,6 +161,10 @@ def approx_daily_active_addresses(spark: SparkSession, base_dir: str) -> DataFra
     return activity.approx_daily_active_addresses(src.rollup_transactions(spark, base_dir))
 
 
+def address_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.address_ledger(src.rollup_transactions(spark, base_dir))
+
+
 def daily_gas_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.daily_gas_price_quantiles(src.rollup_transactions(spark, base_dir))
 

@@ -292,7 +292,7 @@ def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | N
     # (one row per block), and so are its daily candles (one row per day).
     block_price = stores.block_price.read().cache()
     daily_candles = candles.daily_ohlc(block_price).cache()
-    stored_features = stores.features.read().filter(F.col("block_timestamp") < chain.midnight(span["lo"])).count()
+    stored_features = stores.features.read().count()
     try:
         for as_of in days:
             day = as_of - dt.timedelta(days=1)
@@ -301,7 +301,7 @@ def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | N
             try:
                 feature_step(spark, block_price, stores.minutes.read_partition(day), as_of, stores, daily_candles)
                 stored_features += 1
-                # With fewer than 30 earlier feature rows in the store the prediction step would fail.
+                # With fewer than 30 stored feature rows the prediction step is known to fail.
                 if stored_features >= scoring.SEQUENCE_ROWS:
                     prediction_step(spark, stores.features.read(), as_of, scaler, model, stores)
             except (StepFailed, KeyClash):

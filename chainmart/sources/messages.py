@@ -38,3 +38,9 @@ def publish_json(df: DataFrame, path: str, order_by: Sequence[str] | None = None
 def read_json_messages(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parse published messages back with their declared schema."""
     return spark.read.schema(schema).option("timestampFormat", ISO_INSTANT).json(path)
+
+
+def publish_messages(df: DataFrame, path: str, order_by: Sequence[str], columns: Sequence[str], first_offset: int = 0) -> None:
+    """Append each row to a topic folder as ``offset`` and JSON ``value``; offsets rise in ``order_by`` order."""
+    rows = df.orderBy(*order_by).select(json_value(columns).alias("value"), F.monotonically_increasing_id().alias("nth"))
+    rows.select((F.lit(first_offset) + F.col("nth")).alias("offset"), "value").write.mode("append").parquet(path)
