@@ -24,6 +24,8 @@ SHINGLE = 8
 BANDS, ROWS = 8, 4  # a band's number is kept in the low bits of its hash, so BANDS is a power of two
 #: Lines are cut into chunks of so many characters to take shingles from, so a very long line costs no more per character.
 CHUNK = 16
+#: Bits of the filter that sifts lines before their texts are shuffled.
+FILTER_BITS = 1 << 26
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -56,10 +58,7 @@ def _alike(a: Column, b: Column, threshold: float) -> Column:
 
 
 def candidate_bands(lines: DataFrame, seed: int = 11) -> DataFrame:
-    """Every band that different lines share: ``band``, ``line_id``, and one of the lines as ``head``.
-
-    The head is the line with the most characters over all its occurrences: in a group of near
-    copies that is mostly the original, which each copy resembles more than the others do.
+    """``band`` and ``line_id`` of every band that different lines share.
 
     The signature's i-th value is the smallest shingle hash after flipping the bits of a fixed
     random mask, so one hash serves all of them.
@@ -71,30 +70,48 @@ def candidate_bands(lines: DataFrame, seed: int = 11) -> DataFrame:
               .where(F.length("chunk") >= SHINGLE).select("line_id", "chunk", starts.alias("start"))
               .select("line_id", F.hash(F.substring("chunk", F.col("start"), SHINGLE)).alias("h")))
     signature = hashes.groupBy("line_id").agg(*(
-        F.min(F.col("h").bitwiseXOR(F.lit(masks.randrange(-2**31, 2**31)))).alias(f"m{k}") for k in range(BANDS * ROWS)), F.count("*").alias("weight"))
+        F.min(F.col("h").bitwiseXOR(F.lit(masks.randrange(-2**31, 2**31)))).alias(f"m{k}") for k in range(BANDS * ROWS)))
     bands = F.array(*(F.xxhash64(*(f"m{b * ROWS + r}" for r in range(ROWS))).bitwiseAND(F.lit(-BANDS)).bitwiseOR(F.lit(b))
                       for b in range(BANDS)))
     same = W.partitionBy("band")
-    return (signature.select("line_id", "weight", F.explode(bands).alias("band"))
-            .withColumn("head", F.max(F.struct("weight", "line_id")).over(same)["line_id"])
+    return (signature.select("line_id", F.explode(bands).alias("band"))
             .withColumn("several", F.min("line_id").over(same) != F.max("line_id").over(same))
-            .where("several").select("band", "line_id", "head"))
+            .where("several").select("band", "line_id"))
+
+
+def _lines_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """``line_id``, ``line`` and ``weight`` (characters over all occurrences) of the lines in ``ids``.
+
+    A bitmap of the ids' hashes, of a fixed 8 MB, first sifts out most other lines, so that
+    their texts are not shuffled.  The join then decides.
+    """
+    place = F.pmod(F.xxhash64("line_id"), F.lit(FILTER_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    likely = lines.withColumn("part", part).join(F.broadcast(bitmap), "part").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return (likely.select("line_id", "line").join(ids, "line_id", "left_semi").groupBy("line_id")
+            .agg(F.first("line").alias("line"), (F.count("*") * F.length(F.first("line"))).alias("weight")))
 
 
 def near_equal_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``node`` and ``component`` (both line ids) of every line that is nearly equal to another.
 
     Candidates are first compared with the head of their band only, which joins most groups
-    of near copies without looking at their pairs.  Lines left in another component than
-    their band's head are then compared with all lines of the band outside their own, inside
-    the join, so that only links leave it.
+    of near copies without looking at their pairs.  The head is the line with the most
+    characters over all its occurrences: mostly the original, which each copy resembles more
+    than the others do.  Lines left in another component than their band's head are then
+    compared with all lines of the band outside their own, inside the join, so that only links
+    leave it.
     """
-    shared = materialize(candidate_bands(lines))
-    sets = materialize(lines.select("line_id", "line").join(shared.select("line_id").distinct(), "line_id", "left_semi")
-                       .dropDuplicates(["line_id"]).select("line_id", _shingles(F.col("line")).alias("set")))
-    heads = sets.select(F.col("line_id").alias("head"), F.col("set").alias("head_set"))
+    bands = materialize(candidate_bands(lines))
+    texts = materialize(_lines_of(lines, bands.select("line_id").distinct()))
+    heaviest = F.max(F.struct("weight", "line_id")).over(W.partitionBy("band"))["line_id"]
+    shared = materialize(bands.join(texts.select("line_id", "weight"), "line_id").select("band", "line_id", heaviest.alias("head")))
+    heads = texts.select(F.col("line_id").alias("head"), F.col("line").alias("head_line"))
+    sets = F.struct(_shingles(F.col("line")).alias("a"), _shingles(F.col("head_line")).alias("b"))
     first = materialize(shared.where("line_id != head").select("head", "line_id").distinct()
-                        .join(sets, "line_id").join(heads, "head").where(_alike(F.col("set"), F.col("head_set"), threshold))
+                        .join(texts, "line_id").join(heads, "head").where(bind(sets, lambda s: _alike(s["a"], s["b"], threshold)))
                         .select(F.col("head").alias("a"), F.col("line_id").alias("b")))
     found = connected_components(first)
     own = shared.join(found.withColumnRenamed("node", "line_id"), "line_id", "left").withColumn(
@@ -108,7 +125,8 @@ def near_equal_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = own.join(open_bands, "band", "left_semi")
     nth = F.col("band").bitwiseAND(F.lit(BANDS - 1))
     bands = members.groupBy("line_id").agg(*(F.max(F.when(nth == k, F.col("band"))).alias(f"b{k}") for k in range(BANDS)))
-    members = members.withColumn("nth", nth).join(bands, "line_id").join(sets, "line_id")
+    members = members.withColumn("nth", nth).join(bands, "line_id").join(texts, "line_id")
+    members = members.repartition("band").withColumn("set", _shingles(F.col("line"))).drop("line", "weight")
     a, b = members.where("apart").alias("a"), members.alias("b")
     col = F.col
     met_before = reduce(or_, ((col("a.nth") > k) & col(f"a.b{k}").eqNullSafe(col(f"b.b{k}")) & col(f"a.b{k}").isNotNull()
