@@ -90,7 +90,7 @@ def _lines_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
     bitmap = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
     likely = lines.withColumn("part", part).join(F.broadcast(bitmap), "part").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
-    return (likely.select("line_id", "line").join(ids, "line_id", "left_semi").groupBy("line_id")
+    return (likely.select("line_id", "line").join(ids, "line_id").groupBy("line_id")
             .agg(F.first("line").alias("line"), (F.count("*") * F.length(F.first("line"))).alias("weight")))
 
 
