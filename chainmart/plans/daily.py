@@ -186,26 +186,28 @@ def run_day(spark: SparkSession, base_dir: str, as_of: dt.date, stores: DailySto
     return prediction_step(spark, stores.features.read(), as_of, scaler, model, stores)
 
 
-def seed_stores_before(spark: SparkSession, base_dir: str, as_of: dt.date, stores: DailyStores) -> None:
-    """Fill the stores as the runs before ``as_of`` would have left them.
+def seed_stores(spark: SparkSession, base_dir: str, tx: DataFrame, stores: DailyStores, before: dt.date | None = None) -> None:
+    """Fill empty stores as the daily runs over ``tx`` would have left them; blocks count up to day ``before``, if given.
 
     A backfill over the closed history equals the daily runs (same windows, same ids by
     day rank), so the stores are written in one pass instead of day by day.
     """
-    day = as_of - dt.timedelta(days=1)
-    cutoff = chain.midnight(day)
     stores.block_price.merge(batch.block_price_rows(src.node_blocks(spark, base_dir),
                                                     src.price_feed(spark, base_dir), with_version=True))
-    earlier_minutes = activity.minute_activity(
-        src.rollup_transactions(spark, base_dir).filter(F.col("block_timestamp") < cutoff))
-    stores.minutes.merge(earlier_minutes)
-    bp = stores.block_price.read().filter(F.col("block_timestamp") < cutoff)
-    feats = features.daily_features(bp, stores.minutes.read())
-    stores.features.merge(feats)
+    stores.minutes.merge(activity.minute_activity(tx))
+    bp = stores.block_price.read()
+    if before is not None:
+        bp = bp.filter(F.col("block_timestamp") < chain.midnight(before))
+    stores.features.merge(features.daily_features(bp, stores.minutes.read()))
     scaler, model = batch.load_scoring(spark, base_dir)
-    preds = scoring.daily_prediction(stores.features.read(), scaler, model) \
-        .filter(F.col("block_timestamp") < chain.midnight(as_of))
-    stores.predictions.merge(preds)
+    stores.predictions.merge(scoring.daily_prediction(stores.features.read(), scaler, model))
+
+
+def seed_stores_before(spark: SparkSession, base_dir: str, as_of: dt.date, stores: DailyStores) -> None:
+    """Fill the stores as the runs before ``as_of`` would have left them."""
+    day = as_of - dt.timedelta(days=1)
+    tx = src.rollup_transactions(spark, base_dir).filter(F.col("block_timestamp") < chain.midnight(day))
+    seed_stores(spark, base_dir, tx, stores, before=day)
 
 
 # -- jobs of (spark, base_dir) ----------------------------------------------------------

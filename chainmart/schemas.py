@@ -69,6 +69,8 @@ ROLLUP_TRANSACTIONS = T.StructType([
     if f.name in ("tx_hash", "block_timestamp", "gas_price", "receipt_gas_used", "value",
                   "from_address", "to_address")
 ])
+#: With the time each row came in, which tells late ones.
+RESTATED_TRANSACTIONS = T.StructType([*ROLLUP_TRANSACTIONS.fields, CHAIN_TRANSACTIONS["ingested_at"]])
 
 NODE_METRICS = T.StructType([
     T.StructField("sample_id", T.LongType()),
