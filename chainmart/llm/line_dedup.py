@@ -23,7 +23,7 @@ from chainmart.llm.text import SPACE_CHARACTERS, bind, materialize
 SHINGLE = 8
 BANDS, ROWS = 8, 4  # a band's number is kept in the low bits of its hash, so BANDS is a power of two
 #: Lines are cut into chunks of so many characters to take shingles from, so a very long line costs no more per character.
-CHUNK = 16
+CHUNK = 8
 #: Bits of the filter that sifts lines before their texts are shuffled.
 FILTER_BITS = 1 << 26
 
@@ -65,12 +65,16 @@ def candidate_bands(lines: DataFrame, seed: int = 11) -> DataFrame:
     """
     masks = random.Random(seed)
     chunk = F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{1,{CHUNK + SHINGLE - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
-    starts = F.explode(F.sequence(F.lit(1), F.length("chunk") - SHINGLE + 1))
+    last = F.length("chunk") - SHINGLE + 1
+    # A chunk's hashes lie side by side, so that a line's minima are updated once a chunk; a short chunk repeats its last.
     hashes = (lines.where(F.length("line") >= SHINGLE).select("line_id", F.explode(chunk).alias("chunk"))
-              .where(F.length("chunk") >= SHINGLE).select("line_id", "chunk", starts.alias("start"))
-              .select("line_id", F.hash(F.substring("chunk", F.col("start"), SHINGLE)).alias("h")))
-    signature = hashes.groupBy("line_id").agg(*(
-        F.min(F.col("h").bitwiseXOR(F.lit(masks.randrange(-2**31, 2**31)))).alias(f"m{k}") for k in range(BANDS * ROWS)))
+              .where(F.length("chunk") >= SHINGLE)
+              .select("line_id", *(F.hash(F.substring("chunk", F.least(F.lit(i + 1), last), SHINGLE)).alias(f"h{i}") for i in range(CHUNK))))
+
+    def smallest(mask: int) -> Column:
+        return F.min(F.least(*(F.col(f"h{i}").bitwiseXOR(F.lit(mask)) for i in range(CHUNK))))
+
+    signature = hashes.groupBy("line_id").agg(*(smallest(masks.randrange(-2**31, 2**31)).alias(f"m{k}") for k in range(BANDS * ROWS)))
     bands = F.array(*(F.xxhash64(*(f"m{b * ROWS + r}" for r in range(ROWS))).bitwiseAND(F.lit(-BANDS)).bitwiseOR(F.lit(b))
                       for b in range(BANDS)))
     same = W.partitionBy("band")
