@@ -17,6 +17,10 @@ from chainmart.llm.text import materialize
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINKS = r"""(?is)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+_PORT = r"\.?(?::[0-9]*)?$"
+_ADDRESS = r"^(?:[0-9.]+(?::[0-9]*)?|\[.*)$"
+#: A registered name: one label below a registry such as ``com`` or ``co.uk``, where anybody can have one.
+_REGISTERED = r"[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$"
 
 #: A verdict (allow or block), a host that includes its subdomains, and the start of the path.
 Rule = tuple[str, str, str]
@@ -41,17 +45,30 @@ def match_rules(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def domain_edges(hosts: DataFrame) -> DataFrame:
+    """``source`` and ``target``: each host and the registered domain it belongs to.
+
+    The domain counts whether or not it is among ``hosts``, so all hosts of an owner meet there.
+    A domain and its registry are tied only where the registry is a host itself.  Numeric
+    addresses have no domain.
+    """
+    owned = (hosts.where(~F.col("host").rlike(_ADDRESS))
+             .select(F.col("host").alias("source"), F.regexp_extract(F.regexp_replace("host", _PORT, ""), _REGISTERED, 0).alias("target"))
+             .where("target != ''"))
+    registries = (owned.select(F.col("target").alias("source"), F.regexp_replace("target", r"^[^.]*\.", "").alias("target")).distinct()
+                  .join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target"))
+    return owned.unionByName(registries)
+
+
 def host_edges(pages: DataFrame) -> DataFrame:
     """``source``, ``target`` and ``weight``: links from one host's pages to another host.
 
-    A host and its parent domain, where both have pages, count as linked both ways once,
-    since one owner runs them.  Links within a host are left out.
+    A host and its domain count as linked both ways once, since one owner runs them (see
+    :func:`domain_edges`).  Links within a host are left out.
     """
     links = (pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(_LINKS), F.lit(1))).alias("target"))
              .withColumn("target", F.translate("target", CAPITALS, SMALL)))
-    hosts = pages.select("host").where("host != ''").distinct()
-    parents = (hosts.select(F.col("host").alias("source"), F.regexp_replace("host", r"^[^.]*\.", "").alias("target"))
-               .join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target"))
+    parents = domain_edges(pages.select("host").where("host != ''").distinct())
     both = parents.unionByName(parents.select(F.col("target").alias("source"), F.col("source").alias("target")))
     return (links.unionByName(both).where("source != '' and source != target")
             .groupBy("source", "target").agg(F.count("*").alias("weight")))

@@ -47,6 +47,15 @@ def test_trust_follows_links_and_distrust_runs_back(spark):
         assert got.get(h, (0, 0)) == pytest.approx(now[h], abs=1e-12)
 
 
+def test_hosts_of_one_domain_are_tied_without_pages_of_the_domain(spark):
+    rows = [("http://a.spam.net/", ""), ("http://b.spam.net/", ""), ("http://www.c.spam.net/x", ""), ("http://other.net/x", ""),
+            ("http://10.0.0.1/", ""), ("http://10.2.0.1/x", ""), ("http://bad.co.uk/", ""), ("http://fine.co.uk/x", "")]
+    rules = [("block", host, "/") for host in ("a.spam.net", "b.spam.net", "10.0.0.1", "bad.co.uk")]
+    verdicts = {urlsplit(rows[r.page_id][0]).hostname: r.verdict for r in url_trust.judge_urls(pages(spark, rows), rules).collect()}
+    assert verdicts == {"a.spam.net": "block", "b.spam.net": "block", "www.c.spam.net": "block", "other.net": "allow",
+                        "10.0.0.1": "block", "10.2.0.1": "allow", "bad.co.uk": "block", "fine.co.uk": "allow"}
+
+
 def test_revisits(spark):
     at = lambda m: dt.datetime(2024, 1, 1, 0, m)
     tag = lambda t, *more: [("ETag", t), *more]
