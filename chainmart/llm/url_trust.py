@@ -21,6 +21,7 @@ _PORT = r"\.?(?::[0-9]*)?$"
 _ADDRESS = r"^(?:[0-9.]+(?::[0-9]*)?|\[.*)$"
 #: A registered name: one label below a registry such as ``com`` or ``co.uk``, where anybody can have one.
 _REGISTERED = r"[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$"
+SCORES = ("trust", "distrust", "leaning")
 
 #: A verdict (allow or block), a host that includes its subdomains, and the start of the path.
 Rule = tuple[str, str, str]
@@ -75,25 +76,31 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after so many rounds from ``seeds`` (the same columns).
+    """``host``, ``trust``, ``distrust`` and ``leaning`` after so many rounds from ``seeds``.
+
+    ``seeds`` has the ``trust`` and ``distrust`` that each host starts with.
 
     Trust goes from a host to those it links to, in shares of its outgoing weight.  Distrust
-    goes from a host to those that link to it, in shares of its incoming weight.
+    goes from a host to those that link to it, in shares of its incoming weight.  Leaning is
+    distrust that is not divided among them: each takes the mean of the hosts it links to, by
+    the shares of its own outgoing weight, as far as its seeds leave its own standing open.
     """
     out = edges.groupBy("source").agg(F.sum("weight").alias("out"))
     into = edges.groupBy("target").agg(F.sum("weight").alias("into"))
-    shares = edges.join(out, "source").join(into, "target")
+    known = seeds.select(F.col("host").alias("source"), (F.col("trust") + F.col("distrust")).alias("known"))
+    shares = edges.join(out, "source").join(into, "target").join(known, "source", "left")
+    along, none = F.col("weight") / F.col("out"), F.lit(0.0)
     steps = materialize(
-        shares.select(F.col("source").alias("host"), F.col("target").alias("to"), (F.col("weight") / F.col("out")).alias("t"), F.lit(0.0).alias("d"))
-        .unionByName(shares.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("t"), (F.col("weight") / F.col("into")).alias("d"))))
-    start = materialize(seeds.select("host", (F.col("trust") * (1 - damping)).alias("trust"), (F.col("distrust") * (1 - damping)).alias("distrust")))
+        shares.select(F.col("source").alias("host"), F.col("target").alias("to"), along.alias("t"), none.alias("d"), none.alias("l"))
+        .unionByName(shares.select(F.col("target").alias("host"), F.col("source").alias("to"), none.alias("t"), (F.col("weight") / F.col("into")).alias("d"),
+                                   (along * (1 - F.coalesce("known", none))).alias("l"))))
+    start = materialize(seeds.withColumn("leaning", F.col("distrust")).select("host", *((F.col(c) * (1 - damping)).alias(c) for c in SCORES)))
     state = start
     if steps.isEmpty():
         return state
     for _ in range(rounds):
-        moved = state.join(steps, "host").select(F.col("to").alias("host"), (damping * F.col("trust") * F.col("t")).alias("trust"),
-                                                 (damping * F.col("distrust") * F.col("d")).alias("distrust"))
-        state = materialize(start.unionByName(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
+        moved = state.join(steps, "host").select(F.col("to").alias("host"), *((damping * F.col(c) * F.col(c[0])).alias(c) for c in SCORES))
+        state = materialize(start.unionByName(moved).groupBy("host").agg(*(F.sum(c).alias(c) for c in SCORES)))
     return state
 
 
@@ -101,8 +108,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], damping: float = 0.85, r
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
     A page that a rule fits takes the rule's verdict.  Any other page is blocked if its host's
-    distrust exceeds its trust by more than half of what a wholly blocked host starts with,
-    and allowed otherwise.  A host's seeds are the shares of its pages that rules allow and
+    distrust or leaning exceeds its trust by more than half of what a wholly blocked host starts
+    with, and allowed otherwise.  Distrust finds hosts that give much of the links to blocked
+    ones; leaning finds those that link to little else, however many there are.  A host's seeds are the shares of its pages that rules allow and
     block.  Pages without a host are allowed.  A null ``html`` has no links.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
@@ -110,6 +118,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], damping: float = 0.85, r
     share = lambda verdict: F.avg(F.coalesce(F.col("match.verdict") == verdict, F.lit(False)).cast("double"))
     seeds = judged.where("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     scores = spread_trust(host_edges(parts), seeds, rounds, damping)
-    bad = scores.where(F.col("distrust") - F.col("trust") > (1 - damping) / 2).select("host", F.lit("block").alias("spread"))
+    bad = scores.where(F.greatest("distrust", "leaning") - F.col("trust") > (1 - damping) / 2).select("host", F.lit("block").alias("spread"))
     return judged.join(bad, "host", "left").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"), F.coalesce("match.verdict", "spread", F.lit("allow")).alias("verdict"))

@@ -47,6 +47,15 @@ def test_trust_follows_links_and_distrust_runs_back(spark):
         assert got.get(h, (0, 0)) == pytest.approx(now[h], abs=1e-12)
 
 
+def test_distrust_does_not_fade_with_the_number_of_linkers(spark):
+    link = lambda *hosts: "".join(f'<a href="http://{h}/">l</a>' for h in hosts)
+    farm = [(f"http://farm{k}.com/", link("spam.net")) for k in range(200)]
+    rows = [("http://spam.net/", ""), *farm, ("http://news.com/", link("spam.net", *(f"site{k}.com" for k in range(9))))]
+    verdicts = {urlsplit(rows[r.page_id][0]).hostname: r.verdict for r in url_trust.judge_urls(pages(spark, rows), RULES).collect()}
+    assert verdicts.pop("news.com") == "allow"
+    assert len(verdicts) == 201 and set(verdicts.values()) == {"block"}
+
+
 def test_hosts_of_one_domain_are_tied_without_pages_of_the_domain(spark):
     rows = [("http://a.spam.net/", ""), ("http://b.spam.net/", ""), ("http://www.c.spam.net/x", ""), ("http://other.net/x", ""),
             ("http://10.0.0.1/", ""), ("http://10.2.0.1/x", ""), ("http://bad.co.uk/", ""), ("http://fine.co.uk/x", "")]
