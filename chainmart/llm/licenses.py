@@ -1,7 +1,7 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by templates.
 
-A multinomial logistic regression over word n-grams gives each paragraph (a line of the text)
-the probability of every licence family and of being no notice.  Notices that no family claims
+A multinomial logistic regression over word n-grams gives each paragraph (a line of the text,
+or several lines over which a notice is wrapped) the probability of every licence family and of being no notice.  Notices that no family claims
 with the calibrated probability, or whose words do not match a template of the predicted
 family, are reported as ``unknown``.
 """
@@ -50,6 +50,8 @@ WORD = re.compile(r"[a-z0-9]+")
 BACKGROUND_ROWS = 2_000
 #: Share of a template's n-grams that a paragraph must hold to confirm its family.
 CONFIRMED = 0.75
+#: Words of the longest template; a wrapped notice is looked for in so many words after its first line.
+LONGEST = max(len(WORD.findall(t.lower())) for texts in TEMPLATES.values() for t in texts)
 
 
 def ngrams(paragraph: str) -> set[str]:
@@ -123,10 +125,13 @@ def train_license_model(background: list[str], copies: int = 30, steps: int = 30
 def find_license(paragraph: str, model: LicenseModel) -> tuple[str, float, float] | None:
     """Family, probability and template overlap of a paragraph, or None if it is no notice."""
     grams = ngrams(paragraph)
-    known = [model.features[g] for g in model.features.keys() & grams]
-    if not known:
+    return _judge(grams, model.features.keys() & grams, model)
+
+
+def _judge(grams: set[str], shared: set[str], model: LicenseModel) -> tuple[str, float, float] | None:
+    if not shared:
         return None
-    chances = model.probabilities(known)
+    chances = model.probabilities([model.features[g] for g in shared])
     if chances[-1] >= 0.5:
         return None
     best = int(chances[:-1].argmax())
@@ -135,6 +140,52 @@ def find_license(paragraph: str, model: LicenseModel) -> tuple[str, float, float
     return model.families[best] if sure else UNKNOWN, float(chances[best]), overlap
 
 
+def _wrapped(lines: list[str], first: int, end: int, model: LicenseModel) -> tuple[int, tuple[str, float, float]] | None:
+    """The notice that best fits a template among the joined lines from ``first`` on, and the line after it."""
+    words, best = lines[first].split()[-LONGEST:], None
+    most = len(words) + LONGEST
+    for k in range(first + 1, end):
+        words += lines[k].split(maxsplit=LONGEST)[:LONGEST]
+        hit = find_license(" ".join(words), model)
+        if hit and hit[0] != UNKNOWN and (best is None or hit[2] > best[1][2]):
+            best = k + 1, hit
+        if len(words) >= most:
+            break
+    return best
+
+
+def find_notices(text: str, model: LicenseModel) -> list[tuple[int, str, float, float]]:
+    """Line number, family, probability and template overlap of each notice in a text.
+
+    A notice wrapped over several lines counts once, at its first line.  Unknown lines that
+    directly follow it are its rest.
+    """
+    lines = text.split("\n")
+    hits, starts = [], []
+    for line in lines:
+        grams = ngrams(line)
+        shared = model.features.keys() & grams
+        hits.append(_judge(grams, shared, model))
+        starts.append(any(g.count(" ") == 2 for g in shared))  # three words in a row as in a template
+    sure = [hit is not None and hit[0] != UNKNOWN for hit in hits]
+    found, k = [], 0
+    while k < len(lines):
+        if starts[k] and not sure[k]:
+            end = k + 1
+            while end < len(lines) and end <= k + LONGEST and not sure[end] and WORD.search(lines[end].lower()):
+                end += 1
+            if joined := _wrapped(lines, k, end, model):
+                found.append((k, *joined[1]))
+                k = joined[0]
+                while k < end and hits[k]:
+                    k += 1
+                continue
+        if hits[k]:
+            found.append((k, *hits[k]))
+        k += 1
+    return found
+
+
 def fit_on_documents(docs: DataFrame, max_rows: int = BACKGROUND_ROWS) -> LicenseModel:
     """A model whose ordinary text is one line of each of ``max_rows`` documents, those whose ids hash lowest."""
     lines = F.split("text", "\n")
@@ -148,7 +199,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """``doc_id`` and ``notices`` of every document, an array of the licence notices in its text.
 
     Each notice has the line number from 0, the family or ``unknown``, the family's probability
-    and the share of its closest template that the line holds.  A null text has no notices.
+    and the share of its closest template that the notice holds.  A null text has no notices.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one row for each n-gram of the templates
     notice = pa.struct([("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("overlap", pa.float64())])
@@ -158,8 +209,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
         for batch in batches:
             found = []
             for text in batch.column(1):
-                hits = ((k, find_license(line, own)) for k, line in enumerate((text.as_py() or "").split("\n")))
-                found.append([dict(zip(("line", "family", "probability", "overlap"), (k, *hit))) for k, hit in hits if hit])
+                hits = find_notices(text.as_py() or "", own)
+                found.append([dict(zip(("line", "family", "probability", "overlap"), hit)) for hit in hits])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(notice))], ["doc_id", "notices"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

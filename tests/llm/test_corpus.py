@@ -275,6 +275,26 @@ def test_licenses(spark, docs, nothing):
     assert licenses.scan_licenses(nothing, licenses.fit_on_documents(nothing)).count() == 0
 
 
+def test_wrapped_licenses():
+    model = licenses.train_license_model([prose(k, 20) for k in range(200)])
+    headers = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal\n"
+               "in the Software without restriction, including without limitation the rights",
+        "gpl": "# This program is free software: you can redistribute it and/or modify\n"
+               "# it under the terms of the GNU General Public License as published by\n"
+               "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+        "lgpl": " * This library is free software; you can redistribute it and/or\n"
+                " * modify it under the terms of the GNU Lesser General Public\n"
+                " * License as published by the Free Software Foundation; either\n"
+                " * version 2.1 of the License, or (at your option) any later version.",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n"
+               "modification, are permitted provided that the following conditions are met:"}
+    for family, header in headers.items():
+        found = licenses.find_notices(f"{prose(1, 9)}\n\n{header}\n\n{prose(2, 9)}\nReleased under the MIT License.", model)
+        assert [(n[0], n[1]) for n in found] == [(2, family), (5 + header.count("\n"), "mit")]
+
+
 def test_pipeline_stages(spark, docs, nothing, tmp_path):
     spark.createDataFrame([(0, 1), (7, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     for rows in (docs, nothing):
