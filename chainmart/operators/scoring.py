@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,10 +41,12 @@ class AffineScaler:
     def column(self, x: Column, position: int) -> Column:
         return (x.cast("double") - F.lit(self.centers[position])) / F.lit(self.scales[position])
 
-    def element(self, x: Column, position: Column) -> Column:
-        centers = F.array(*[F.lit(c) for c in self.centers])
-        scales = F.array(*[F.lit(s) for s in self.scales])
-        return (x - F.element_at(centers, position + 1)) / F.element_at(scales, position + 1)
+    @cached_property
+    def tensor(self) -> Column:
+        """The values of the column ``sequence``, scaled and flattened day by day; null if one is missing."""
+        centers, scales = (F.array(*map(F.lit, values)) for values in (self.centers, self.scales))
+        scaled = F.transform("sequence", lambda day: F.transform(day, lambda x, f: (x - centers[f]) / scales[f]))
+        return F.when(F.forall(F.flatten("sequence"), lambda x: x.isNotNull()), F.flatten(scaled))
 
 
 class LinearModel:
@@ -63,9 +66,10 @@ class LinearModel:
             raise ValueError("weight table must hold slots 0 to 119 exactly once")
         return cls([by_slot[i] for i in range(TENSOR_SIZE)])
 
-    def score(self, tensor: Column) -> Column:
-        w = F.array(*[F.lit(x) for x in self.weights])
-        products = F.zip_with(tensor, w, lambda t, k: t * k)
+    @cached_property
+    def score(self) -> Column:
+        """The score of the column ``tensor``."""
+        products = F.zip_with("tensor", F.array(*map(F.lit, self.weights)), lambda t, k: t * k)
         return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, p: acc + p)
 
 
@@ -92,6 +96,15 @@ def latest_features(model_input: DataFrame, as_of: dt.date, k: int = SEQUENCE_RO
                          *FEATURES)
 
 
+def newest_sequence(model_input: DataFrame, as_of: dt.date, rows: int = SEQUENCE_ROWS) -> DataFrame:
+    """The sequence that ends with the newest row before ``as_of``; no row if fewer than ``rows`` precede it."""
+    newest = (model_input.filter(F.col("block_timestamp") < F.lit(as_of).cast("timestamp"))
+              .orderBy(F.col("block_timestamp").desc()).limit(rows))
+    day = F.struct("block_timestamp", F.array(*[F.col(n).cast("double") for n in FEATURES]).alias("values"))
+    return (newest.agg(F.array_sort(F.collect_list(day)).alias("days")).filter(F.size("days") == rows)
+            .select(F.element_at("days", -1)["block_timestamp"].alias("block_timestamp"), F.col("days.values").alias("sequence")))
+
+
 def feature_sequences(model_input: DataFrame, rows: int = SEQUENCE_ROWS) -> DataFrame:
     """For every day with ``rows - 1`` predecessors: the trailing rows, oldest first.
 
@@ -108,13 +121,11 @@ def feature_tensors(sequences: DataFrame, scaler: AffineScaler) -> DataFrame:
 
     Sequences holding a null feature give no tensor.
     """
-    complete = F.forall(F.flatten("sequence"), lambda x: x.isNotNull())
-    scaled = F.transform("sequence", lambda day: F.transform(day, lambda x, f: scaler.element(x, f)))
-    return sequences.filter(complete).select("block_timestamp", F.flatten(scaled).alias("tensor"))
+    return sequences.select("block_timestamp", scaler.tensor.alias("tensor")).filter(F.col("tensor").isNotNull())
 
 
 def score_sequences(tensors: DataFrame, model: LinearModel) -> DataFrame:
-    return tensors.select("block_timestamp", model.score(F.col("tensor")).alias("score"))
+    return tensors.select("block_timestamp", model.score.alias("score"))
 
 
 def score_with_predict_fn(tensors: DataFrame, make_predict_fn: Callable, batch_size: int = 256) -> DataFrame:

@@ -17,10 +17,12 @@ is collected once for its checks and written from there instead of being recompu
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainmart import schemas
 from chainmart.functions import chain
@@ -98,18 +100,15 @@ def minute_step(spark: SparkSession, tx: DataFrame, as_of: dt.date, stores: Dail
     return frame
 
 
-def feature_row_for_day(block_price: DataFrame, minutes: DataFrame, as_of: dt.date,
-                        daily_candles: DataFrame | None = None) -> DataFrame:
+def feature_row_for_day(block_price: DataFrame, minutes: DataFrame, as_of: dt.date) -> DataFrame:
     """The feature row of the day before ``as_of`` from closed days only.
 
     Uses the 52 newest candle days before ``as_of``: the widest indicator frame, so the
-    values equal those of a backfill over all history.  A day's candle depends only on
-    that day's blocks, so a replay passes ``daily_candles`` computed once.
+    values equal those of a backfill over all history.
     """
     day = as_of - dt.timedelta(days=1)
     closed = block_price.filter(F.col("block_timestamp") < chain.midnight(as_of))
-    all_candles = daily_candles if daily_candles is not None else candles.daily_ohlc(closed)
-    recent = candles.latest_candles(all_candles, as_of, candles.CANDLE_LOOKBACK)
+    recent = candles.latest_candles(candles.daily_ohlc(closed), as_of, candles.CANDLE_LOOKBACK)
     lines = candles.with_indicators(recent.select("day", "close"))
     half = F.lit(0.5).cast("decimal(2,1)")
     spreads = lines.filter(F.col("day") == F.lit(day)).select(
@@ -126,9 +125,9 @@ def feature_row_for_day(block_price: DataFrame, minutes: DataFrame, as_of: dt.da
 
 
 def feature_step(spark: SparkSession, block_price: DataFrame, minutes: DataFrame, as_of: dt.date,
-                 stores: DailyStores, daily_candles: DataFrame | None = None) -> DataFrame:
+                 stores: DailyStores) -> DataFrame:
     """Store the day's single feature row; no row, or more than one, fails the step."""
-    rows = feature_row_for_day(block_price, minutes, as_of, daily_candles).limit(2).collect()
+    rows = feature_row_for_day(block_price, minutes, as_of).limit(2).collect()
     if len(rows) != 1:
         raise StepFailed(f"feature job for {as_of - dt.timedelta(days=1)} gave {len(rows)} rows, not 1")
     row = rows[0].asDict()
@@ -142,8 +141,7 @@ def feature_step(spark: SparkSession, block_price: DataFrame, minutes: DataFrame
 def prediction_for_day(model_input: DataFrame, as_of: dt.date, scaler: scoring.AffineScaler,
                        model: scoring.LinearModel) -> DataFrame:
     """Score the 30 newest feature rows before ``as_of``; no row if fewer or any null."""
-    newest = scoring.latest_features(model_input, as_of).drop("rank")
-    tensors = scoring.feature_tensors(scoring.feature_sequences(newest), scaler)
+    tensors = scoring.feature_tensors(scoring.newest_sequence(model_input, as_of), scaler)
     return scoring.score_sequences(tensors, model).select(
         F.lit(None).cast("int").alias("model_prediction_id"),
         chain.midnight(as_of).alias("block_timestamp"),
@@ -165,13 +163,11 @@ def prediction_step(spark: SparkSession, model_input: DataFrame, as_of: dt.date,
 
 
 def run_day(spark: SparkSession, base_dir: str, as_of: dt.date, stores: DailyStores,
-            scaler: scoring.AffineScaler, model: scoring.LinearModel, check_fresh: bool = True,
-            block_price: DataFrame | None = None, daily_candles: DataFrame | None = None) -> DataFrame:
+            scaler: scoring.AffineScaler, model: scoring.LinearModel, check_fresh: bool = True) -> DataFrame:
     """One scheduled run for ``as_of``; raises :class:`StepFailed` at the first failed step.
 
-    Reads the stored block_price table (kept current by the enrichment stream; pass
-    ``block_price`` to reuse one already opened) and the transaction source; writes the
-    minute, feature and prediction tables.
+    Reads the stored block_price table (kept current by the enrichment stream) and the
+    transaction source; writes the minute, feature and prediction tables.
     """
     tx = src.rollup_transactions(spark, base_dir)
     if check_fresh:
@@ -181,8 +177,7 @@ def run_day(spark: SparkSession, base_dir: str, as_of: dt.date, stores: DailySto
             raise StepFailed(f"transaction source not fresh for {as_of}: latest ingest {fresh['latest_ingest']}")
     minute_step(spark, tx, as_of, stores)
     day = as_of - dt.timedelta(days=1)
-    bp = block_price if block_price is not None else stores.block_price.read()
-    feature_step(spark, bp, stores.minutes.read_partition(day), as_of, stores, daily_candles)
+    feature_step(spark, stores.block_price.read(), stores.minutes.read_partition(day), as_of, stores)
     return prediction_step(spark, stores.features.read(), as_of, scaler, model, stores)
 
 
@@ -261,26 +256,40 @@ def run_daily_batch(spark: SparkSession, base_dir: str, as_of: dt.date | None =
         return spark.createDataFrame([], schemas.MODEL_PREDICTION)
 
 
+def _one_row(spark: SparkSession, row: dict, schema: T.StructType) -> DataFrame:
+    """A frame of one row given by its values, built without moving data."""
+    return spark.range(0, 1, 1, 1).select(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _stored_ids(table: StoredTable, id_col: str) -> dict[dt.datetime, int]:
+    """The serial id of every stored day (one row a day)."""
+    return {r["block_timestamp"]: r[id_col] for r in table.read().select("block_timestamp", id_col).collect()}
+
+
+def _number(row: dict, id_col: str, ids: dict[dt.datetime, int]) -> bool:
+    """Give a day's row its stored id, or the next one; whether the day was stored before."""
+    day = row["block_timestamp"]
+    stored = day in ids
+    row[id_col] = ids.setdefault(day, max(ids.values(), default=0) + 1)
+    return stored
+
+
 def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | None = None) -> DataFrame:
     """Replay the daily run for every day of the data, in date order, from empty stores unless given.
 
     The block_price table is first brought up to date (as the enrichment stream keeps
-    it).  A day's minutes depend only on its transactions, so one pass over them rolls up
-    all days and writes each to its partition; the feature and prediction steps then run
-    day by day against the stores left by the day before.  A day without transactions, or
-    whose minutes were stored already, is skipped whole, as is a day whose feature or
-    prediction step fails.  Returns the final prediction table.
+    it).  What a day gets from blocks and transactions depends on no earlier run, so one pass
+    rolls up the minutes of all days, and one more their volumes and spreads (one row a day).
+    Then the days are stored one after another: the day's feature row is appended, and its
+    prediction is scored from the newest rows that the feature table then holds.  A day
+    without transactions, or whose minutes were stored already, is skipped whole, as is a day
+    whose feature or prediction step fails.  Returns the final prediction table.
     """
     stores = stores or _stores(spark, "replay")
     tx = src.rollup_transactions(spark, base_dir)
-    span = tx.agg(chain.utc_day(F.min("block_timestamp")).alias("lo"), chain.utc_day(F.max("block_timestamp")).alias("hi")).collect()[0]
-    if span["lo"] is None:
-        return stores.predictions.read()
     stores.block_price.merge(batch.block_price_rows(src.node_blocks(spark, base_dir),
                                                     src.price_feed(spark, base_dir), with_version=True))
     scaler, model = batch.load_scoring(spark, base_dir)
-    first = span["lo"] + dt.timedelta(days=1)
-    days = [first + dt.timedelta(days=i) for i in range((span["hi"] - span["lo"]).days + 1)]
 
     def stored_days() -> set[dt.date]:  # one value for each day
         return {r[0] for r in stores.minutes.read().select(chain.utc_day(F.col("block_timestamp"))).distinct().collect()}
@@ -288,27 +297,32 @@ def run_daily_replay(spark: SparkSession, base_dir: str, stores: DailyStores | N
     before = stored_days()
     new = activity.minute_activity(tx.filter(~chain.utc_day(F.col("block_timestamp")).isin(before)) if before else tx)
     stores.minutes.merge(new)
-    rolled = stored_days() - before
-
-    # block_price does not change during the replay: it is read once and kept in memory
-    # (one row per block), and so are its daily candles (one row per day).
-    block_price = stores.block_price.read().cache()
-    daily_candles = candles.daily_ohlc(block_price).cache()
-    stored_features = stores.features.read().count()
-    try:
-        for as_of in days:
-            day = as_of - dt.timedelta(days=1)
-            if day not in rolled:
-                continue
-            try:
-                feature_step(spark, block_price, stores.minutes.read_partition(day), as_of, stores, daily_candles)
-                stored_features += 1
-                # With fewer than 30 stored feature rows the prediction step is known to fail.
-                if stored_features >= scoring.SEQUENCE_ROWS:
-                    prediction_step(spark, stores.features.read(), as_of, scaler, model, stores)
-            except (StepFailed, KeyClash):
-                continue
-    finally:
-        daily_candles.unpersist()
-        block_price.unpersist()
+    rows = features.daily_features(stores.block_price.read(), stores.minutes.read()).withColumn("day", chain.utc_day(F.col("block_timestamp")))
+    by_day = {r["day"]: r.asDict() for r in rows.collect()}  # one row a day
+
+    feature_ids = _stored_ids(stores.features, "model_input_id")
+    prediction_ids = _stored_ids(stores.predictions, "model_prediction_id")
+
+    def predict(as_of: dt.date, months: list[dt.date]) -> None:
+        for scored in prediction_for_day(stores.features.read_partition(*months), as_of, scaler, model).collect():
+            row = scored.asDict()
+            stored = _number(row, "model_prediction_id", prediction_ids)
+            _store_day(stores.predictions, _one_row(spark, row, schemas.MODEL_PREDICTION), as_of, stored)
+
+    # Predictions follow one another on a thread of their own, while later days' features are stored:
+    # a prediction reads only rows before its run date.
+    predicted = []
+    with ThreadPoolExecutor(1) as predictor:
+        for day in sorted(by_day.keys() - before):
+            row = by_day[day]
+            stored = _number(row, "model_input_id", feature_ids)
+            if stored:
+                wait(predicted)  # their months are about to be rewritten
+            _store_day(stores.features, _one_row(spark, row, schemas.MODEL_INPUT), day, stored)
+            newest = sorted(t for t in feature_ids if t <= row["block_timestamp"])[-scoring.SEQUENCE_ROWS:]
+            if len(newest) == scoring.SEQUENCE_ROWS:  # with fewer rows the prediction step fails
+                months = sorted({t.date().replace(day=1) for t in newest})
+                predicted.append(predictor.submit(predict, day + dt.timedelta(days=1), months))
+    for done in predicted:
+        done.result()
     return stores.predictions.read()

@@ -79,13 +79,12 @@ class StoredTable:
     def partition_path(self, value) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
-    def read_partition(self, value) -> DataFrame:
-        """The declared columns of one partition, without listing the others."""
-        path = self.partition_path(value)
-        if not path_exists(self.spark, path):
+    def read_partition(self, *values) -> DataFrame:
+        """The declared columns of the partitions named, without listing the others."""
+        paths = [path for path in map(self.partition_path, values) if path_exists(self.spark, path)]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        raw = self.spark.read.option("basePath", self.path).parquet(path)
-        return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append_to_partition(self, rows: DataFrame, value) -> None:
         """Add rows with new keys to partition ``value`` (created if missing) in one write
