@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm import (language, licenses, line_dedup, mixing, packing, quality_rules, simhash, spotsigs,
-                           url_trust)
+from chainmart.llm import (credentials, language, licenses, line_dedup, mixing, packing, quality_rules, simhash, spotsigs,
+                           token_alignment, url_trust)
 from chainmart.llm.text import count_words
 
 
@@ -95,3 +95,20 @@ URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block",
 def filter_urls(spark: SparkSession, base: str) -> DataFrame:
     """The verdict on every page's URL, by rule or by the trust of its host."""
     return url_trust.judge_urls(_table(spark, base, "pages"), URL_RULES)
+
+
+def align_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    aligned = token_alignment.align_tokens(_table(spark, base, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return token_alignment.weigh_links(aligned.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")
+
+
+def find_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """The secrets in every document: how many of each strong kind, and the places of all."""
+    secrets = credentials.find_credentials(_table(spark, base, "documents").select("doc_id", "text")).drop("text")
+    strong = F.filter("secrets", lambda s: s["kind"] < len(credentials.STRONG))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = ((F.size("secrets") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(credentials.STRONG))
+    return secrets.select("doc_id", *counts, F.sha2(credentials.spans_text(strong).cast("binary"), 256).alias("base_sha256"),
+                          credentials.spans_text(F.col("secrets")).alias("spans"))
