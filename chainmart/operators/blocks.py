@@ -87,8 +87,10 @@ def unpriced_blocks(node_blocks: DataFrame, parsed: DataFrame) -> DataFrame:
                     F.coalesce("invalid_messages", F.lit(0).cast("bigint")).alias("invalid_messages")))
 
 
-def block_export(node_blocks: DataFrame) -> DataFrame:
-    """The block producer's flat message per fetched block; a re-fetch is sent again."""
+def block_export(node_blocks: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The block producer's flat message per fetched block; a re-fetch is sent again.
+
+    Columns named in ``carry`` are passed through after them."""
     return node_blocks.select(
         "fetch_id",
         F.lit("block").alias("type"),
@@ -97,6 +99,7 @@ def block_export(node_blocks: DataFrame) -> DataFrame:
         chain.iso_block_time(F.col("timestamp")).alias("item_timestamp"),
         "transaction_count", "base_fee_per_gas",
         chain.withdrawals_gwei(F.col("withdrawals")).alias("withdrawals_amount"),
+        *carry,
     )
 
 

@@ -72,6 +72,13 @@ ROLLUP_TRANSACTIONS = T.StructType([
 #: With the time each row came in, which tells late ones.
 RESTATED_TRANSACTIONS = T.StructType([*ROLLUP_TRANSACTIONS.fields, CHAIN_TRANSACTIONS["ingested_at"]])
 
+SENTIMENT_READINGS = T.StructType([
+    T.StructField("reading_id", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 NODE_METRICS = T.StructType([
     T.StructField("sample_id", T.LongType()),
     T.StructField("ts", T.TimestampType()),
@@ -99,6 +106,7 @@ INPUTS = {
     "feed_rounds": FEED_ROUNDS,
     "chain_transactions": CHAIN_TRANSACTIONS,
     "node_metrics": NODE_METRICS,
+    "sentiment_readings": SENTIMENT_READINGS,
     "scaler_params": SCALER_PARAMS,
     "score_weights": SCORE_WEIGHTS,
 }

@@ -7,6 +7,7 @@ the same ``value`` column is written with ``format("kafka")``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,45 @@ def read_json_messages(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).option("timestampFormat", ISO_INSTANT).json(path)
 
 
-def publish_messages(df: DataFrame, path: str, order_by: Sequence[str], columns: Sequence[str], first_offset: int = 0) -> None:
-    """Append each row to a topic folder as ``offset`` and JSON ``value``; offsets rise in ``order_by`` order."""
-    rows = df.orderBy(*order_by).select(json_value(columns).alias("value"), F.monotonically_increasing_id().alias("nth"))
-    rows.select((F.lit(first_offset) + F.col("nth")).alias("offset"), "value").write.mode("append").parquet(path)
+# Sources of files need a declared schema; topics bring their own.
+FILE_FORMATS = ("parquet", "json", "orc")
+MESSAGE = "partition int, offset long, timestamp timestamp, key string, value string"
+
+
+@dataclass
+class Topic:
+    """A message source or sink: any format of Spark's with its options, such as a path, or servers and a topic's name."""
+
+    options: dict[str, str]
+    format: str = "parquet"
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """``position``, ``timestamp`` and ``value`` of each message, from the earliest one unless the options say otherwise.
+
+        Offsets only count within a partition.  Messages are ordered by timestamp, then
+        ``position``, which puts the partition before the offset.
+        """
+        reader = spark.readStream.format(self.format)
+        if self.format in FILE_FORMATS:
+            reader = reader.schema(MESSAGE)
+        elif self.format == "kafka":
+            reader = reader.option("startingOffsets", "earliest")
+        position = F.shiftleft(F.coalesce(F.col("partition"), F.lit(0)).cast("long"), 48).bitwiseOR(F.col("offset").cast("long"))
+        return reader.options(**self.options).load().select(position.alias("position"), "timestamp", F.col("value").cast("string"))
+
+    def publish(self, messages: DataFrame) -> None:
+        """Append messages as made by :func:`keyed_messages`."""
+        if self.format not in FILE_FORMATS:  # a broker numbers them itself
+            messages = messages.select("key", "value")
+        messages.write.format(self.format).options(**self.options).mode("append").save()
+
+
+def keyed_messages(df: DataFrame, key: str, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each row as a message of ``columns`` in JSON, stamped with the first of ``order_by``.
+
+    All messages of a key are written by one task in order, so a topic keeps that order however
+    many partitions it has.
+    """
+    rows = df.repartition(key).sortWithinPartitions(*order_by)
+    return rows.select(F.spark_partition_id().alias("partition"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+                       F.col(order_by[0]).alias("timestamp"), F.col(key).cast("string").alias("key"), json_value(columns).alias("value"))

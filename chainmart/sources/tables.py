@@ -51,6 +51,10 @@ def node_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "node_metrics")
 
 
+def sentiment_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "sentiment_readings")
+
+
 def scaler_params(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "scaler_params")
 

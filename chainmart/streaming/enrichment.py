@@ -1,12 +1,14 @@
-"""The enrichment stream: blocks joined with price messages into block_price.
-
-The join is a stream-stream inner join on the block number with no time bound, so a
-price that arrives hours after its block (or the reverse) still matches; its state is
-kept in the checkpoint, on disk under the session's RocksDB state store.  Each
-micro-batch upserts its pairs into the keyed block_price table.  Every stored row keeps
-the source version of its pair (block fetch time and id, price message time and id)
-and a merge keeps the newest pair per block, so the stored table after the streams
-are drained equals the batch backfill however arrivals were split or replayed.
+"""The enrichment stream: blocks and price messages into block_price.
+
+Both arrive as one stream of updates keyed by block number.  Its state is one row a block, the
+latest fetch and the latest usable price, kept on disk under the session's RocksDB state store;
+fetches and prices that come again replace it and add nothing.  A price that arrives hours after its
+block (or the reverse) still matches.  Each micro-batch upserts the blocks it touched.  Every stored
+row keeps the source version of its pair (block fetch time and id, price message time and id) and a
+merge keeps the newest per block, so the stored table after the streams are drained equals the batch
+backfill however arrivals were split or replayed.
+
+The plain join of the two streams, which emits every pair, is here too, with and without a time bound.
 """
 
 from __future__ import annotations
@@ -42,6 +44,22 @@ def upsert_pairs(table: StoredTable, batch: DataFrame, token: str) -> None:
         rows.unpersist()
 
 
+def latest_pairs(blocks: DataFrame, prices: DataFrame) -> DataFrame:
+    """Of each block its latest fetch with its latest price, once it has both.
+
+    ``blocks`` come from :func:`narrow_blocks`, ``prices`` from :func:`valid_prices`.  On a stream
+    this is the state to keep, and a batch gives the blocks that it changed.
+    """
+    def versions(rows: DataFrame, key: str, kind: str, *version: str) -> DataFrame:
+        rest = [c for c in rows.columns if c not in (key, *version)]
+        return rows.select(F.col(key).alias("number"), F.struct(*version, *rest).alias(kind))
+
+    updates = versions(blocks, "number", "fetch", "fetched_at", "fetch_id").unionByName(
+        versions(prices, "price_block", "quote", "received_at", "msg_id"), allowMissingColumns=True)
+    return (updates.groupBy("number").agg(F.max("fetch").alias("fetch"), F.max("quote").alias("quote"))
+            .where("fetch is not null and quote is not null").select("number", "fetch.*", "quote.*"))
+
+
 def block_price_pairs(blocks: DataFrame, feed: DataFrame) -> DataFrame:
     """Every (block fetch, valid price message) pair with equal block number."""
     prices = valid_prices(feed)
@@ -74,7 +92,7 @@ def start_block_price_stream(spark: SparkSession, blocks_path: str, prices_path:
             return writer.trigger(processingTime=processing_time)
         return writer.trigger(availableNow=True) if available_now else writer
 
-    joined = trigger(block_price_pairs(blocks, feed).writeStream
+    joined = trigger(latest_pairs(narrow_blocks(blocks), valid_prices(feed)).writeStream.outputMode("update")
                      .option("checkpointLocation", f"{checkpoint}/join")
                      .foreachBatch(upsert)).start()
     rejected = trigger(price_ops.reject_invalid_messages(feed).writeStream.format("parquet")

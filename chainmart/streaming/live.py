@@ -1,14 +1,10 @@
 """The real-time path from published messages: block and price topics in, block_price out.
 
-A topic is anything that yields a ``value`` text and its ``offset``: a Kafka topic, or a
-folder of published messages.  The stream reads nothing else.  The latest message of each kind
-wins for a block, by offset.
+The stream reads nothing but the messages.  The latest message of each kind wins for a block.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,38 +15,19 @@ from chainmart.operators import prices as price_ops
 from chainmart.plans.producers import BLOCK_MESSAGE
 from chainmart.plans.tables import block_price_table
 from chainmart.session import new_run_dir
-from chainmart.sources import messages
 from chainmart.sources import tables as src
-from chainmart.streaming.enrichment import upsert_pairs, valid_prices
+from chainmart.sources.messages import Topic, keyed_messages
+from chainmart.streaming.enrichment import latest_pairs, upsert_pairs, valid_prices
 from chainmart.streaming.sources import merge_token, run_to_end
 
-# Sources of files need a declared schema; topics bring their own.
-FILE_FORMATS = ("parquet", "json", "orc")
-# Messages carry no arrival time, so offsets alone order them.
-NO_TIME = "timestamp '1970-01-01 00:00:00'"
-
-
-@dataclass
-class Topic:
-    """Where messages come from: a source format and its options, such as a path or a starting offset."""
-
-    options: dict[str, str]
-    format: str = "parquet"
-
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format(self.format).options(**self.options)
-        if self.format in FILE_FORMATS:
-            reader = reader.schema("offset long, value string")
-        return reader.load().select(F.col("offset").cast("long"), F.col("value").cast("string"))
-
 
 def decode_blocks(topic: DataFrame) -> DataFrame:
     """Block messages as the enrichment reads them; text that is no block message gives no row."""
-    rows = topic.select("offset", F.from_json("value", BLOCK_MESSAGE).alias("m"))
+    rows = topic.select("position", "timestamp", F.from_json("value", BLOCK_MESSAGE).alias("m"))
     time = F.unix_seconds(chain.parse_iso_block_time(F.col("m.item_timestamp")))
     return rows.filter(F.col("m.number").isNotNull() & time.isNotNull()).select(
         "m.number", "m.size", "m.gas_limit", "m.gas_used", "m.transaction_count", "m.base_fee_per_gas",
-        time.alias("timestamp"), "m.withdrawals_amount", F.expr(NO_TIME).alias("fetched_at"), F.col("offset").alias("fetch_id"))
+        time.alias("timestamp"), "m.withdrawals_amount", F.col("timestamp").alias("fetched_at"), F.col("position").alias("fetch_id"))
 
 
 def run_message_stream(spark: SparkSession, blocks: Topic, prices: Topic, store: str, checkpoint: str, rejects: str) -> DataFrame:
@@ -58,15 +35,13 @@ def run_message_stream(spark: SparkSession, blocks: Topic, prices: Topic, store:
 
     Price messages that cannot be used go to the ``rejects`` table with a reason.
     """
-    feed = prices.read_stream(spark).select(F.col("offset").alias("msg_id"), F.expr(NO_TIME).alias("received_at"), F.col("value").alias("payload"))
-    priced = valid_prices(feed)
-    sent = decode_blocks(blocks.read_stream(spark))
+    feed = prices.read_stream(spark).select(F.col("position").alias("msg_id"), F.col("timestamp").alias("received_at"), F.col("value").alias("payload"))
     table = block_price_table(spark, store)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         upsert_pairs(table, batch, merge_token(spark, f"{checkpoint}/join", epoch_id))
 
-    joined = (sent.join(priced, sent["number"] == priced["price_block"]).writeStream
+    joined = (latest_pairs(decode_blocks(blocks.read_stream(spark)), valid_prices(feed)).writeStream.outputMode("update")
               .option("checkpointLocation", f"{checkpoint}/join").trigger(availableNow=True).foreachBatch(upsert).start())
     rejected = (price_ops.reject_invalid_messages(feed).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/rejects")
                 .trigger(availableNow=True).start(rejects))
@@ -75,13 +50,16 @@ def run_message_stream(spark: SparkSession, blocks: Topic, prices: Topic, store:
     return table.read()
 
 
-def run_live_block_price(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Publish all block and price messages and enrich them as one stream."""
+def run_live_block_price(spark: SparkSession, base_dir: str, root: str | None = None, blocks: Topic | None = None,
+                         prices: Topic | None = None) -> DataFrame:
+    """Publish all block and price messages and enrich them as one stream.
+
+    Messages go through the topics given, by default through folders under ``root``.
+    """
     root = root or new_run_dir(spark, "live")
-    fetches = block_ops.block_export(src.node_blocks(spark, base_dir)).join(
-        src.node_blocks(spark, base_dir).select("fetch_id", "fetched_at"), "fetch_id")
-    messages.publish_messages(fetches, f"{root}/blocks", ["fetched_at", "fetch_id"], schemas.column_names(BLOCK_MESSAGE))
-    messages.publish_messages(price_ops.price_export(src.oracle_reads(spark, base_dir)), f"{root}/prices",
-                              ["read_at", "read_id"], ["block", "price"])
-    topics = (Topic({"path": f"{root}/{name}"}) for name in ("blocks", "prices"))
-    return run_message_stream(spark, *topics, f"{root}/block_price", f"{root}/checkpoint", f"{root}/rejects")
+    blocks, prices = blocks or Topic({"path": f"{root}/blocks"}), prices or Topic({"path": f"{root}/prices"})
+    fetches = block_ops.block_export(src.node_blocks(spark, base_dir), carry=("fetched_at",))
+    blocks.publish(keyed_messages(fetches, "number", ["fetched_at", "fetch_id"], schemas.column_names(BLOCK_MESSAGE)))
+    reads = price_ops.price_export(src.oracle_reads(spark, base_dir))
+    prices.publish(keyed_messages(reads, "block", ["read_at", "read_id"], ["block", "price"]))
+    return run_message_stream(spark, blocks, prices, f"{root}/block_price", f"{root}/checkpoint", f"{root}/rejects")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from chainmart import schemas
 from chainmart.plans import batch, monitoring
+from chainmart.sources import messages
 from chainmart.sources import tables as src
-from chainmart.streaming import enrichment, rollups
+from chainmart.streaming import enrichment, live, rollups
+from chainmart.streaming.sources import read_stream, run_to_end
 
 
 def _land(df, folder, parts=1):
@@ -87,3 +89,32 @@ def test_latest_metric_stream_equals_batch(spark, base_dir):
     streamed = rollups.run_latest_metric_stream(spark, f"{root}/m", f"{root}/store", f"{root}/ck")
     want = monitoring.latest_metric(spark, base_dir)
     assert streamed.exceptAll(want).count() == 0 and want.exceptAll(streamed).count() == 0
+
+
+def test_messages_are_ordered_by_time_across_partitions(spark, tmp_path):
+    at = lambda minute: dt.datetime(2024, 1, 1, 0, minute)
+    block = lambda size: ('{"number": 7, "size": %d, "item_timestamp": "2024-01-01T00:00:00Z"}' % size)
+    price = lambda usd: '{"block": 7, "price": "%d00000000n"}' % usd
+    # Made-up messages: in both topics the later message has the smaller offset, in another partition.
+    rows = {"blocks": [(0, 900, at(1), "7", block(1)), (1, 2, at(5), "7", block(2)), (1, 1, at(5), "7", block(3))],
+            "prices": [(1, 900, at(2), "7", price(10)), (0, 3, at(4), "7", price(20)), (0, 4, at(6), "7", '{"block": 7}')]}
+    topics = [messages.Topic({"path": f"{tmp_path}/{name}"}, "json") for name in rows]
+    args = (*topics, f"{tmp_path}/table", f"{tmp_path}/checkpoint", f"{tmp_path}/rejects")
+    for k in range(3):  # one message of each kind at a time, with a stop in between
+        for topic, sent in zip(topics, rows.values()):
+            topic.publish(spark.createDataFrame(sent[k:k + 1], messages.MESSAGE))
+        stored = live.run_message_stream(spark, *args).collect()
+    assert [(r.block, r.size, int(r.price)) for r in stored] == [(7, 2, 20)]
+    assert [r.reason for r in spark.read.parquet(f"{tmp_path}/rejects").collect()] == ["price_missing"]
+
+
+def test_refetches_add_no_state(spark, tmp_path):
+    for k in range(3):
+        _land(_block(spark, 1, k + 1), f"{tmp_path}/blocks")
+        _land(_price(spark, k + 1, 1), f"{tmp_path}/prices")
+    pairs = enrichment.latest_pairs(enrichment.narrow_blocks(read_stream(spark, f"{tmp_path}/blocks", schemas.NODE_BLOCKS, 1)),
+                                    enrichment.valid_prices(read_stream(spark, f"{tmp_path}/prices", schemas.PRICE_FEED, 1)))
+    query = (pairs.writeStream.outputMode("update").option("checkpointLocation", f"{tmp_path}/state").format("noop")
+             .trigger(availableNow=True).start())
+    run_to_end(query)
+    assert [sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress][-1] == 1
