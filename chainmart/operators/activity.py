@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainmart.functions import chain
@@ -131,3 +131,39 @@ def daily_gas_price_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFram
             .agg(q.alias("q"), F.count(F.lit(1)).alias("priced"))
             .select("day", F.col("q")[0].alias("p50_gwei"), F.col("q")[1].alias("p90_gwei"),
                     F.col("q")[2].alias("p99_gwei"), "priced"))
+
+
+# -- addresses over any days, from one small summary a day -------------------------------
+#: Summaries keep 2^14 hashes: estimates are off by about 0.8% of the addresses in either range.
+SUMMARY_SIZE = 14
+
+
+def daily_address_summaries(tx: DataFrame) -> DataFrame:
+    """``day`` and a mergeable ``summary`` (a theta sketch) of the addresses active on it."""
+    return (addresses(tx, chain.utc_day(F.col("block_timestamp"))).groupBy(F.col("bucket").alias("day"))
+            .agg(F.theta_sketch_agg("address", SUMMARY_SIZE).alias("summary")))
+
+
+def _overlap(a: str, b: str) -> tuple[Column, Column]:
+    """How many addresses two summaries share and hold together; the first never exceeds the second."""
+    either = F.theta_sketch_estimate(F.theta_union(a, b, F.lit(SUMMARY_SIZE)))
+    return F.least(F.theta_sketch_estimate(F.theta_intersection(a, b)), either).alias("active_both_est"), either.alias("active_either_est")
+
+
+def compare_periods(summaries: DataFrame, first: tuple[dt.date, dt.date], second: tuple[dt.date, dt.date]) -> DataFrame:
+    """One row: addresses active in both of two day ranges (ends included) and in at least one; null if a range has no day."""
+    merged = (F.theta_union_agg(F.when(F.col("day").between(*map(F.lit, days)), F.col("summary")), SUMMARY_SIZE).alias(name)
+              for name, days in (("a", first), ("b", second)))
+    return summaries.agg(*merged).select(*_overlap("a", "b"))
+
+
+def address_retention(summaries: DataFrame) -> DataFrame:
+    """For every pair of weeks with activity: addresses active in both and in at least one of them.
+
+    Weeks are given by their Monday.  The pairs are made of dates; the summaries join them.
+    """
+    weeks = summaries.groupBy(F.date_trunc("week", "day").cast("date").alias("week")).agg(F.theta_union_agg("summary", SUMMARY_SIZE).alias("summary"))
+    newest = F.max("week").over(Window.partitionBy())  # one row a week
+    pairs = weeks.select("week", newest.alias("newest")).select("week", F.explode(F.sequence("week", "newest", F.expr("INTERVAL 7 DAYS"))).alias("later_week"))
+    later = weeks.select(F.col("week").alias("later_week"), F.col("summary").alias("later"))
+    return pairs.join(weeks, "week").join(later, "later_week").select("week", "later_week", *_overlap("summary", "later"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.functions import chain
+from chainmart.operators.prices import latest_up_to
 
 ENTITY_TYPES = ("block", "transaction")
 
@@ -87,6 +88,18 @@ def unpriced_blocks(node_blocks: DataFrame, parsed: DataFrame) -> DataFrame:
                     F.coalesce("invalid_messages", F.lit(0).cast("bigint")).alias("invalid_messages")))
 
 
+def price_gaps(numbers: DataFrame, owed: DataFrame) -> DataFrame:
+    """Each owed block with its gap: the owed blocks that no other known block lies between.
+
+    Blocks of one gap have the same last priced block before them, so an as-of join finds the gaps
+    without sorting all blocks in one place.
+    """
+    priced = numbers.join(owed, "number", "left_anti").select(F.col("number").alias("at"), F.col("number").alias("event"))
+    placed = latest_up_to(owed, priced).select("number", F.coalesce("event", F.lit(-1)).alias("priced"))
+    gaps = placed.groupBy("priced").agg(F.min("number").alias("gap_start"), F.max("number").alias("gap_end"), F.count("*").alias("gap_blocks"))
+    return placed.join(gaps, "priced").drop("priced")
+
+
 def block_export(node_blocks: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The block producer's flat message per fetched block; a re-fetch is sent again.
 

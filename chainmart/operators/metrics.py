@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainmart.functions import chain
@@ -75,3 +75,38 @@ def latest_metric(samples: DataFrame, start: dt.datetime | None = None,
     return (usable.groupBy("name", series_key(F.col("labels")).alias("series"))
             .agg(newest.alias("s"))
             .select("name", "series", "s.sample_id", "s.ts", "s.value"))
+
+
+def _micros(time: dt.datetime | dt.timedelta) -> int:
+    """Whole microseconds of a duration, or of a time since 1970; one without a zone is UTC."""
+    if isinstance(time, dt.datetime):
+        time = (time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return time // dt.timedelta(microseconds=1)
+
+
+def step_series(samples: DataFrame, start: dt.datetime, end: dt.datetime, step: dt.timedelta = dt.timedelta(hours=1),
+                lookback: dt.timedelta = dt.timedelta(hours=3)) -> DataFrame:
+    """Every panel series at the same instants: whole multiples of ``step`` since 1970, from ``start`` to ``end``.
+
+    Each instant shows the latest real sample of the last ``lookback``, ties to the larger id;
+    without one there is no row.
+
+    Only the last sample before each instant matters, so one aggregation first leaves at most one
+    row a step and series.  A window then fills the gaps, over spans of a limited number of
+    steps; a sample that reaches into the next span is put there too.
+    """
+    step, lookback, start, end = map(_micros, (step, lookback, start, end))
+    span = step * max(1024, -(-lookback // step))
+    at, col = F.unix_micros("ts"), F.col
+    usable = metric_panels(samples.filter(col("value").isNotNull() & ~F.isnan("value") & at.between(start - lookback, end)))
+    cells = (usable.groupBy("panel", "series", (at + F.pmod(-at, F.lit(step))).alias("cell"))
+             .agg(F.max(F.struct(at.alias("at"), "sample_id", "value")).alias("s"))
+             .withColumn("until", col("s.at") + lookback))  # exclusive
+    own = (col("cell") - F.pmod("cell", F.lit(span)))
+    spans = cells.withColumn("span", F.explode(F.filter(F.array(own, own + span), lambda x: (x == own) | (x < col("until")))))
+    newer = F.lead("cell").over(Window.partitionBy("panel", "series", "span").orderBy("cell"))
+    first = F.greatest("cell", "span", F.lit(start + -start % step))
+    last = F.least(newer, "until", col("span") + span, F.lit(end + 1)) - 1
+    return (spans.select("panel", "series", "s", first.alias("first"), last.alias("last")).filter("first <= last")
+            .select("panel", "series", F.explode(F.sequence("first", "last", F.lit(step))).alias("at"), "s")
+            .select("panel", "series", F.timestamp_micros("at").alias("ts"), "s.sample_id", "s.value"))

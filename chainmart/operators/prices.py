@@ -97,45 +97,39 @@ def final_round_per_block(rounds: DataFrame) -> DataFrame:
             .select(F.col("block").alias("update_block"), "r.round_id", "r.answer"))
 
 
-def price_as_of_block(numbers: DataFrame, rounds: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
-    """Backward as-of join: each block number gets the latest feed answer at or before it.
+def latest_up_to(numbers: DataFrame, events: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+    """Backward as-of join: ``number`` with the ``event`` of the greatest ``at`` not above it, null if there is none.
 
-    ``numbers`` has one column ``number`` (distinct).  Block numbers are cut into ranges
-    of ``bucket_width``; within a range a window carries the last update forward, and a
-    small window over the ranges supplies the answer carried in from earlier ranges.
+    ``numbers`` has one column ``number`` (distinct) and ``events`` one row for each ``at``.  Numbers
+    are cut into ranges of ``bucket_width``; within a range a window carries the last event forward,
+    and a small window over the ranges supplies the one carried in from earlier ranges.
     A range holds at most ``bucket_width`` distinct numbers, so no window partition can
-    grow with the data, and nothing pairs every block with every update.
+    grow with the data, and nothing pairs every number with every event.
     """
     width = F.lit(bucket_width)
-    updates = final_round_per_block(rounds).withColumn("bucket", F.floor(F.col("update_block") / width))
-    blocks = numbers.select("number").withColumn("bucket", F.floor(F.col("number") / width))
-
-    # Last update inside each range, then carried across ranges (one row per range).
-    upd = F.struct("update_block", "round_id", "answer")
-    per_range = updates.groupBy("bucket").agg(F.max_by(upd, "update_block").alias("last_in_range"))
-    ranges = (blocks.select("bucket").distinct()
-              .join(per_range, "bucket", "full_outer"))
+    known = events.select("at", "event").withColumn("bucket", F.floor(F.col("at") / width))
+    asked = numbers.select("number").withColumn("bucket", F.floor(F.col("number") / width))
+
+    # Last event inside each range, then carried across ranges (one row per range).
+    per_range = known.groupBy("bucket").agg(F.max_by("event", "at").alias("last_in_range"))
+    ranges = asked.select("bucket").distinct().join(per_range, "bucket", "full_outer")
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = ranges.select("bucket", F.last("last_in_range", ignorenulls=True).over(before).alias("carry"))
 
-    # Inside a range: updates sort before blocks at the same number, so an update at
-    # block b applies to block b.
-    events = (updates.select("bucket", F.col("update_block").alias("pos"), F.lit(0).alias("kind"),
-                             upd.alias("u"))
-              .unionByName(blocks.select("bucket", F.col("number").alias("pos"), F.lit(1).alias("kind"),
-                                         F.lit(None).cast(updates.select(upd.alias("u")).schema["u"].dataType)
-                                         .alias("u"))))
-    running = Window.partitionBy("bucket").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    resolved = (events.withColumn("in_range", F.last("u", ignorenulls=True).over(running))
-                .filter(F.col("kind") == 1)
-                .join(carry, "bucket", "left")
-                .withColumn("u", F.coalesce("in_range", "carry"))
-                .filter(F.col("u").isNotNull()))
-    return resolved.select(
-        F.col("pos").alias("block"),
-        F.col("u.update_block").alias("update_block"),
-        F.col("u.round_id").alias("round_id"),
-        F.col("u.answer").alias("answer"),
-        F.concat(F.col("u.answer").cast("string"), F.lit("n")).alias("price_text"),
-        try_shift_down(F.col("u.answer"), 8, 24, 8).alias("price"),
+    # Inside a range events sort before numbers at the same place, so an event at b applies to b.
+    line = (known.select("bucket", "at", F.lit(0).alias("kind"), "event")
+            .unionByName(asked.select("bucket", F.col("number").alias("at"), F.lit(1).alias("kind")), allowMissingColumns=True))
+    running = Window.partitionBy("bucket").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    return (line.withColumn("in_range", F.last("event", ignorenulls=True).over(running)).filter(F.col("kind") == 1)
+            .join(carry, "bucket", "left")
+            .select(F.col("at").alias("number"), F.coalesce("in_range", "carry").alias("event")))
+
+
+def price_as_of_block(numbers: DataFrame, rounds: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+    """Each block number (distinct, column ``number``) with the latest feed answer at or before it."""
+    updates = final_round_per_block(rounds).select(F.col("update_block").alias("at"), F.struct("update_block", "round_id", "answer").alias("event"))
+    return latest_up_to(numbers, updates, bucket_width).filter(F.col("event").isNotNull()).select(
+        F.col("number").alias("block"), "event.*",
+        F.concat(F.col("event.answer").cast("string"), F.lit("n")).alias("price_text"),
+        try_shift_down(F.col("event.answer"), 8, 24, 8).alias("price"),
     )

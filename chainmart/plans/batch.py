@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chainmart.functions import chain
 from chainmart.operators import activity, blocks, candles, checks, features, ledger, prices, scoring
-from chainmart.plans.tables import (ENRICH_INPUT, block_price_rows, block_price_table, minute_table,
+from chainmart.plans.tables import (ENRICH_INPUT, address_summary_table, block_price_rows, block_price_table, minute_table,
                                     model_input_table, model_prediction_table)
 from chainmart.session import new_run_dir
 from chainmart.sources import tables as src
@@ -161,6 +161,46 @@ def approx_daily_active_addresses(spark: SparkSession, base_dir: str) -> DataFra
     return activity.approx_daily_active_addresses(src.rollup_transactions(spark, base_dir))
 
 
+def store_address_summaries(spark: SparkSession, base_dir: str, store: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Summarise the days from ``first`` to ``last`` (default: all) and store them; other days' transactions are not read."""
+    tx = src.rollup_transactions(spark, base_dir)
+    if first is not None:
+        tx = tx.filter(F.col("block_timestamp") >= chain.midnight(first))
+    if last is not None:
+        tx = tx.filter(F.col("block_timestamp") < chain.midnight(last + dt.timedelta(days=1)))
+    table = address_summary_table(spark, store)
+    table.merge(activity.daily_address_summaries(tx))
+    return table.read()
+
+
+def run_address_retention(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """How many addresses stay active from week to week, estimated from stored daily summaries."""
+    return activity.address_retention(store_address_summaries(spark, base_dir, store or new_run_dir(spark, "address_summaries")))
+
+
+def run_price_gap_repair(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Price the blocks without a usable message from the captured oracle reads; lists all such blocks with their gap.
+
+    Repaired blocks are added to the stored block_price, which is first filled if no ``store`` is
+    given.  Rows that it holds already stay as they are.
+    """
+    if store is None:
+        store = new_run_dir(spark, "block_price")
+        run_block_price_backfill(spark, base_dir, store)
+    fetches, reads = src.node_blocks(spark, base_dir), prices.price_export(src.oracle_reads(spark, base_dir))
+    message = F.to_json(F.struct("block", "price"))
+    feed = reads.select(F.col("read_id").alias("msg_id"), F.col("read_at").alias("received_at"), message.alias("payload"))
+    parsed = prices.parse_price_messages(src.price_feed(spark, base_dir))
+    owed = blocks.unpriced_blocks(fetches, parsed).select("number")
+    table = block_price_table(spark, store)
+    repaired = (block_price_rows(fetches.join(owed, "number", "left_semi"), feed, with_version=True)
+                .join(table.read().select("block"), "block", "left_anti"))
+    table.merge(repaired)
+    quotes = prices.latest_price_per_block(prices.parse_price_messages(feed)).select(F.col("block").alias("number"), F.col("msg_id").alias("read_id"), "price")
+    return blocks.price_gaps(fetches.select("number").distinct(), owed).join(quotes, "number", "left").select(
+        "number", "read_id", "price", "gap_start", "gap_end", "gap_blocks")
+
+
 def address_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.address_ledger(src.rollup_transactions(spark, base_dir))
 

@@ -46,6 +46,18 @@ def latest_metric(spark: SparkSession, base_dir: str, start: dt.datetime | None
     return metrics.latest_metric(src.node_metrics(spark, base_dir), start, end)
 
 
+def dashboard_step_series(spark: SparkSession, base_dir: str, start: dt.datetime | None = None, end: dt.datetime | None = None,
+                          step: dt.timedelta = dt.timedelta(hours=1), lookback: dt.timedelta = dt.timedelta(hours=3)) -> DataFrame:
+    """Every panel series at fixed steps, by default over the whole time that samples cover."""
+    samples = src.node_metrics(spark, base_dir)
+    if start is None or end is None:
+        span = samples.agg(F.unix_micros(F.min("ts")).alias("first"), F.unix_micros(F.max("ts")).alias("last")).first()
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        start = start or epoch + dt.timedelta(microseconds=span["first"] or 0)
+        end = end or epoch + dt.timedelta(microseconds=span["last"] or 0)
+    return metrics.step_series(samples, start, end, step, lookback)
+
+
 def dashboard_price_trend(spark: SparkSession, base_dir: str, start: dt.datetime | None = None,
                           end: dt.datetime | None = None) -> DataFrame:
     """Block prices and burned ETH over ``[start, end)`` (default: everything), in time order."""

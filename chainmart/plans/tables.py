@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainmart import schemas
 from chainmart.functions import chain
@@ -52,6 +53,12 @@ def model_prediction_table(spark: SparkSession, path: str) -> StoredTable:
                        partition_by=("month", _month(F.col("block_timestamp"))))
 
 
+def address_summary_table(spark: SparkSession, path: str) -> StoredTable:
+    """One summary of active addresses a day, partitioned by month."""
+    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("summary", T.BinaryType())])
+    return StoredTable(spark, path, schema, ["day"], partition_by=("month", F.trunc("day", "month")))
+
+
 def source_version(fetched_at="fetched_at", fetch_id="fetch_id", received_at="received_at", msg_id="msg_id"):
     return F.struct(F.col(fetched_at).alias("fetched_at"), F.col(fetch_id).alias("fetch_id"),
                     F.col(received_at).alias("received_at"), F.col(msg_id).alias("msg_id"))
