@@ -103,14 +103,15 @@ class StoredTable:
         columns = [c for c in self._stored_columns() if c != self.partition_by[0]]
         rows.select(*columns).coalesce(1).write.mode("errorifexists").parquet(target)
 
-    def _raw(self) -> DataFrame:
+    def read_all(self) -> DataFrame:
+        """The stored rows with their extra and partition columns."""
         return self.spark.read.parquet(self.path)
 
     def read(self) -> DataFrame:
         """The declared columns of the stored rows (empty, typed, if nothing is stored)."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        raw = self._raw()
+        raw = self.read_all()
         return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     # -- writing -----------------------------------------------------------------
@@ -155,7 +156,7 @@ class StoredTable:
             self._write(self._combine(new.limit(0), new) if self.version else new.select(*columns), self.path)
             return
         if not path_exists(self.spark, f"{stage}/_SUCCESS"):
-            old = self._raw()
+            old = self.read_all()
             if self.partition_by is not None:
                 touched = touched if touched is not None else self._touched(new)
                 if not touched:
