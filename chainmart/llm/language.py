@@ -44,6 +44,15 @@ def load_pieces(path: str | None = None) -> dict[str, int]:
     return {p: i for i, p in enumerate(usable, 2)}
 
 
+def find_words(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    found = WORD.findall(text.lower())
+    if not found or "".join(found).isalpha():
+        return found
+    # Characters such as ½ and ② count as parts of words but are no letters.
+    return [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 def _lattice(words: list[str], pieces: dict[str, int], longest: int) -> list[Span]:
     """For words of one length: the piece between each two positions, where any word has one."""
     words = [START + w for w in words]
@@ -132,7 +141,7 @@ def learn_languages(docs: DataFrame, usable: Column, pieces: dict[str, int], rou
 
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
-                for word in WORD.findall(text.as_py().lower()):
+                for word in find_words(text.as_py()):
                     found[word, lang] += 1
                 if len(found) > REMEMBERED:
                     yield batch_of()
@@ -178,7 +187,7 @@ def identify_languages(docs: DataFrame, languages: list[str], chances: np.ndarra
         places: dict[str, int] = {}
         scores = np.empty((0, len(languages)))
         for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
-            texts = [WORD.findall((t.as_py() or "").lower()) if languages else [] for t in batch.column(1)]
+            texts = [find_words(t.as_py() or "") if languages else [] for t in batch.column(1)]
             if len(places) > REMEMBERED:
                 places, scores = {}, scores[:0]
             new = [w for w in dict.fromkeys(w for text in texts for w in text) if w not in places]

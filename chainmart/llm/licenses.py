@@ -44,6 +44,33 @@ TEMPLATES = {
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "Licensed under the Mozilla Public License, version 2.0."),
 }
+TEMPLATES |= {
+    "agpl": ("Licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation"),
+    "cc-by-nc-nd": ("Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons "
+                    "Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    "cc-by-nc-sa": ("Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons "
+                    "Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    "cc-by-nd": ("Licensed under CC BY-ND 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    "epl-2.0": ("Licensed under the Eclipse Public License, version 2.0.", "This program and the accompanying materials are made "
+                "available under the terms of the Eclipse Public License 2.0"),
+    "isc": ("Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose "
+            "with or without fee is hereby granted"),
+    "unlicense": ("This is free and unencumbered software released into the public domain.",),
+}
+#: Identifiers that a line ``SPDX-License-Identifier:`` may name.
+IDENTIFIERS = {
+    "agpl": "AGPL-3.0-only", "apache-2.0": "Apache-2.0", "bsd": "BSD-3-Clause", "cc0": "CC0-1.0", "cc-by": "CC-BY-4.0",
+    "cc-by-nc": "CC-BY-NC-4.0", "cc-by-nc-nd": "CC-BY-NC-ND-4.0", "cc-by-nc-sa": "CC-BY-NC-SA-4.0", "cc-by-nd": "CC-BY-ND-4.0",
+    "cc-by-sa": "CC-BY-SA-4.0", "epl-2.0": "EPL-2.0", "gpl": "GPL-3.0-only", "isc": "ISC", "lgpl": "LGPL-3.0-only", "mit": "MIT",
+    "mpl-2.0": "MPL-2.0", "unlicense": "Unlicense",
+}
+TEMPLATES |= {family: (*TEMPLATES[family], f"SPDX-License-Identifier: {name}") for family, name in IDENTIFIERS.items()}
+#: What tells a licence from a similar one.  A notice that holds such words is not of a family whose templates lack them.
+TELLING = {"affero", "by nc", "by nd", "by sa", "eclipse public", "lesser general", "mozilla public", "nc nd", "nc sa", "noncommercial",
+           "noderivatives", "noderivs", "sharealike", *(" ".join(("identifier", *re.findall("[a-z0-9]+", name.lower())[:1])) for name in IDENTIFIERS.values())}
 NONE, UNKNOWN = "none", "unknown"
 WORD = re.compile(r"[a-z0-9]+")
 #: Paragraphs of the corpus that stand for ordinary text in training.
@@ -73,6 +100,9 @@ class LicenseModel:
         return chances / chances.sum()
 
 
+_TEMPLATE_GRAMS = {family: set().union(*map(ngrams, texts)) for family, texts in TEMPLATES.items()}
+
+
 def _overlap(grams: set[str], family: str) -> float:
     return max(len(grams & t) / len(t) for t in map(ngrams, TEMPLATES[family]))
 
@@ -136,7 +166,7 @@ def _judge(grams: set[str], shared: set[str], model: LicenseModel) -> tuple[str,
         return None
     best = int(chances[:-1].argmax())
     overlap = _overlap(grams, model.families[best])
-    sure = chances[best] >= model.threshold and overlap >= CONFIRMED
+    sure = chances[best] >= model.threshold and overlap >= CONFIRMED and TELLING & grams <= _TEMPLATE_GRAMS[model.families[best]]
     return model.families[best] if sure else UNKNOWN, float(chances[best]), overlap
 
 
@@ -200,6 +230,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
     Each notice has the line number from 0, the family or ``unknown``, the family's probability
     and the share of its closest template that the notice holds.  A null text has no notices.
+    Every row is scanned by itself: repeated rows and null ids keep theirs.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one row for each n-gram of the templates
     notice = pa.struct([("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("overlap", pa.float64())])

@@ -193,6 +193,20 @@ def test_mix_reaches_targets(spark, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_mix_fills_the_gap_behind_a_very_long_document(spark):
+    sizes = [(k, 500, "a") for k in range(500)] + [(500, 60_000, "a"), (501, 0, "a"), (7, 500, "a")] + [(k, 100, "b") for k in range(600, 3600)]
+    docs = spark.createDataFrame([(k, "w " * n, source) for k, n, source in sizes], "doc_id long, text string, source string").cache()
+    drawn = set()
+    for seed in range(8):
+        plan = mixing.plan_mix(docs, weights=(1, 9), share=0.5, seed=seed)
+        rows = mixing.count_copies(docs.withColumn("size", text_columns.count_words(F.col("text"))), plan, seed).collect()
+        target = {r.source: r.target for r in rows}
+        for source in target:
+            assert sum(r.copies * r["size"] for r in rows if r.source == source) == pytest.approx(target[source], rel=0.01)
+        drawn.add(tuple(r.doc_id for r in rows if r.copies))
+    assert len(drawn) == 8
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -263,6 +277,14 @@ def test_languages_held_out(spark, docs, nothing):
     assert language.learn_languages(nothing, F.lit(True), pieces)[0] == []
 
 
+def test_number_signs_are_no_letters(spark):
+    pieces = language.load_pieces()
+    docs = spark.createDataFrame([(0, "the house", "en"), (1, "das Haus", "de"), (2, "½ ② 12²", None), (3, "the½house", None)],
+                                 "doc_id long, text string, lang string")
+    found = language.identify_languages(docs, *language.learn_languages(docs, F.col("doc_id") < 2, pieces), pieces).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {0: "en", 1: "de", 2: "und", 3: "en"}
+
+
 def test_licenses(spark, docs, nothing):
     model = licenses.train_license_model([prose(k, 20) for k in range(200)] + ["the work of the author is free to all readers"] * 9)
     for family, notices in licenses.TEMPLATES.items():
@@ -275,6 +297,27 @@ def test_licenses(spark, docs, nothing):
     assert licenses.scan_licenses(nothing, licenses.fit_on_documents(nothing)).count() == 0
 
 
+def test_similar_licenses_are_told_apart():
+    model = licenses.train_license_model([prose(k, 20) for k in range(200)])
+    notices = {
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+        "Licensed under CC BY-NC-ND 4.0.": "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation": "agpl",
+        "are made available under the terms of the Eclipse Public License 2.0 which is available at": "epl-2.0",
+        "SPDX-License-Identifier: MIT": "mit",
+        "// SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "SPDX-License-Identifier: WTFPL": licenses.UNKNOWN,
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": licenses.UNKNOWN,
+    }
+    for notice, family in notices.items():
+        found = licenses.find_license(notice, model)
+        assert found is None and family == licenses.UNKNOWN or found[0] in (family, licenses.UNKNOWN), (notice, found)
+    sure = [licenses.find_license(n, model)[0] == f for n, f in notices.items() if f != licenses.UNKNOWN]
+    assert sum(sure) >= 6
+
+
 def test_wrapped_licenses():
     model = licenses.train_license_model([prose(k, 20) for k in range(200)])
     headers = {
