@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.functions import chain
-from chainmart.operators import activity, blocks, candles, checks, features, ledger, prices, scoring
+from chainmart.operators import activity, blocks, candles, checks, features, funds, ledger, prices, scoring
 from chainmart.plans.tables import (ENRICH_INPUT, address_summary_table, block_price_rows, block_price_table, minute_table,
                                     model_input_table, model_prediction_table)
 from chainmart.session import new_run_dir
@@ -205,6 +205,13 @@ def address_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.address_ledger(src.rollup_transactions(spark, base_dir))
 
 
+def run_trace_funds(spark: SparkSession, base_dir: str, source: str | None = None) -> DataFrame:
+    """Where the funds of ``source`` may have gone; by default those of the first transfer's sender."""
+    transfers = funds.value_transfers(src.chain_transactions(spark, base_dir))
+    source = source or funds.first_sender(transfers)
+    return funds.trace_funds(transfers, source or "")
+
+
 def daily_gas_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.daily_gas_price_quantiles(src.rollup_transactions(spark, base_dir))
 
