@@ -80,9 +80,13 @@ def price_batch(arrived: DataFrame, values: StoredTable, updates: StoredTable, t
     as_of = latest_up_to(rows.select(F.col("block_number").alias("number")).distinct(), events).withColumnRenamed("number", "block_number")
     changed = (rows.withColumnRenamed("answer", "old").join(as_of, "block_number").withColumnRenamed("event", "answer")
                .where(F.col("new") | ~F.col("old").eqNullSafe(F.col("answer"))))
-    values.merge(changed.select("*", try_shift_down(F.col("answer"), PRICE, 24, 8).alias("price"), _in_usd(F.col("value")).alias("value_usd"),
-                                _in_usd(F.col("fee")).alias("fee_usd")), token=token)
-    arrived.unpersist()
+    changed = changed.select("*", try_shift_down(F.col("answer"), PRICE, 24, 8).alias("price"), _in_usd(F.col("value")).alias("value_usd"),
+                             _in_usd(F.col("fee")).alias("fee_usd")).persist()  # a merge reads it more than once
+    try:
+        values.merge(changed, token=token)
+    finally:
+        changed.unpersist()
+        arrived.unpersist()
 
 
 def run_value_stream(spark: SparkSession, tx_path: str, rounds_path: str, store: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
