@@ -3,9 +3,10 @@
 Only the histogram of piece lengths matters to the packing, and it has at most as many
 entries as a sequence has tokens.  The configuration linear program over it (how often to use
 each way of filling a sequence) is solved on the driver by multiplicative weights, with a
-knapsack dynamic program that prices the fillings.  The solution is rounded down and the few
-pieces left over are packed largest first.  Spark then deals the pieces out: the r-th piece of
-a length goes to the r-th place that the plan has for that length.
+knapsack dynamic program that prices the fillings.  The most used fillings are rounded to whole
+sequences and the program is solved again for the pieces still without a place, until no full
+sequence is left to form; the last few pieces are packed largest first.  Spark then deals the
+pieces out: the r-th piece of a length goes to the r-th place that the plan has for that length.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SPECIAL = {"<|endoftext|>": 50256}
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Groups that the pieces of one length are ranked in, so that a common length is not one task's work.
 RANK_GROUPS = 64
+#: Share of the remaining tokens that one solution of the linear program gives a place to.
+PLACED_AT_ONCE = 0.7
 
 
 @lru_cache(maxsize=1)
@@ -84,8 +87,8 @@ def solve_configurations(counts: np.ndarray, rounds: int = 60, rate: float = 0.5
     """Fillings of a sequence and how often to use each, from the configuration linear program.
 
     ``counts[s]`` pieces have length s.  Each round prices the lengths and takes, for every
-    length, the dearest filling that holds it, if it is nearly as dear as the dearest of all.
-    Lengths that the fillings cover well then lose weight.
+    length that no filling of the round holds yet, the dearest filling that holds it, if it is
+    nearly as dear as the dearest of all.  Lengths that the fillings cover well then lose weight.
     """
     capacity = len(counts) - 1
     lengths = np.flatnonzero(counts)
@@ -96,11 +99,15 @@ def solve_configurations(counts: np.ndarray, rounds: int = 60, rate: float = 0.5
         values[0] = -1.0
         best, last = _price(values, capacity)
         worth = values[lengths] + best[capacity - lengths]
-        for length in lengths[worth >= 0.98 * worth.max()]:
-            filling, room = Counter({int(length): 1}), capacity - length
+        held: set[int] = set()
+        for length in lengths[worth >= 0.98 * worth.max()][::-1].tolist():
+            if length in held:
+                continue
+            filling, room = Counter({length: 1}), capacity - length
             while room > 0 and values[last[room]] > 0:
                 filling[int(last[room])] += 1
                 room -= last[room]
+            held.update(filling)
             amount = min(counts[s] / n for s, n in filling.items()) / rounds * 4
             used[tuple(sorted(filling.items(), reverse=True))] += amount
             for s, n in filling.items():
@@ -130,24 +137,19 @@ def _largest_first(left: np.ndarray) -> Iterator[tuple[Filling, int]]:
 
 
 def plan_sequences(counts: np.ndarray) -> list[tuple[Filling, int]]:
-    """How many sequences to fill in which way so that every piece has one place.
-
-    The linear program's solution is rounded down to what the pieces allow and the rest is
-    packed largest first.  Where that needs more sequences than largest first alone, as it may
-    for a few hundred pieces, the latter is taken.
-    """
-    if not counts.any():
-        return []
-    left, plan = counts.copy(), []
-    for filling, amount in sorted(solve_configurations(counts).items(), key=lambda x: (-x[1], x[0])):
-        times = int(min(amount, *(left[s] // n for s, n in filling)))
-        if times > 0 and sum(s * n for s, n in filling) == len(counts) - 1:
-            plan.append((filling, times))
-            for s, n in filling:
-                left[s] -= n * times
-    plan += _largest_first(left)
-    plain = list(_largest_first(counts.copy()))
-    return min(plan, plain, key=lambda p: sum(times for _, times in p))
+    """How many sequences to fill in which way so that every piece has one place."""
+    capacity = len(counts) - 1
+    left, plan, placed = counts.copy(), [], True
+    while placed and left.any():
+        placed, enough = 0, PLACED_AT_ONCE * (left @ np.arange(capacity + 1)) / capacity
+        for filling, amount in sorted(solve_configurations(left).items(), key=lambda x: (-x[1], x[0])):
+            times = int(min(np.ceil(amount), *(left[s] // n for s, n in filling)))
+            if times > 0 and placed < enough and sum(s * n for s, n in filling) == capacity:
+                plan.append((filling, times))
+                placed += times
+                for s, n in filling:
+                    left[s] -= n * times
+    return plan + list(_largest_first(left))
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, ranks_path: str | None = None) -> DataFrame:
