@@ -2,17 +2,21 @@
 
 Wherever a common word (an anchor) stands, the next content words form a chain.  The set of a
 text's chains is its fingerprint: it follows the running prose and ignores lists, menus and
-boilerplate, which hold few common words.  Fingerprints are compared by Jaccard likeness;
-pairs whose set sizes lie in classes too far apart to be alike are not intersected at all.
+boilerplate, which hold few common words.  Fingerprints are compared by Jaccard likeness.
+The search for similar documents deals them out by set length and by their rarest chains, so
+that only sets of nearly equal length that share a rare chain are compared at all.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from chainmart.llm.text import bind
+from chainmart.llm.components import connected_components
+from chainmart.llm.text import bind, materialize
 
 #: Common words of English, German, French and Spanish that anchor a chain.
 ANCHORS = (
@@ -24,8 +28,6 @@ ANCHORS = (
 CHAIN = 2
 #: One in so many content words, by its hash, also starts a chain, so that lists and other languages get some.
 OWN_ANCHORS = 8
-#: Likeness below which two fingerprints count as unrelated.
-LEAST = 0.05
 DIGITS = 10
 _MARK = "^"
 
@@ -63,11 +65,64 @@ def as_text(marks: Column) -> Column:
     return F.array_join(F.transform(marks, lambda m: F.lower(F.lpad(F.hex(m), DIGITS, "0"))), "")
 
 
-def likeness(a: Column, b: Column, least: float = LEAST) -> Column:
-    """Jaccard likeness of two fingerprints; 0 where their sizes rule out ``least``, 1 for two empty sets."""
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    shared = bind(F.size(F.array_intersect(a, b)), lambda both: both / (small + large - both))
-    return F.when(large == 0, 1.0).when(small < least * large, 0.0).otherwise(shared)
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard likeness of two fingerprints; 1 for two empty sets."""
+    total = F.size(a) + F.size(b)
+    return F.when(total == 0, 1.0).otherwise(bind(F.size(F.array_intersect(a, b)), lambda both: both / (total - both)))
+
+
+def _alike(a: Column, b: Column, threshold: float) -> Column:
+    """Whether the likeness reaches the threshold; the set lengths alone rule out many pairs."""
+    close = F.least(F.size(a), F.size(b)) >= threshold * F.greatest(F.size(a), F.size(b)) - 1e-9
+    return close & (likeness(a, b) >= threshold - 1e-9)
+
+
+def _meeting_places(sets: DataFrame, threshold: float) -> DataFrame:
+    """``place`` and ``node`` of every set, such that sets as alike as ``threshold`` share a place.
+
+    Of two such sets, each has one of the other's chains among its own rarest, as many as it may
+    lack and one more.  Their lengths lie in the same class or in neighbouring ones, so each set
+    goes to the places of its own class and of the next.
+    """
+    chains = sets.select("node", F.size("marks").alias("length"), F.explode("marks").alias("chain"))
+    shared = chains.groupBy("chain").agg(F.count("*").alias("holders")).where("holders > 1")
+    rarest = F.row_number().over(W.partitionBy("node").orderBy(F.coalesce("holders", F.lit(1)), "chain"))
+    length_class = F.floor(F.log("length") / -math.log(threshold) + 1e-9)
+    return (chains.join(shared, "chain", "left").withColumn("rank", rarest)
+            .where(F.col("holders").isNotNull() & (F.col("rank") <= F.col("length") - F.ceil(threshold * F.col("length") - 1e-9) + 1))
+            .select(F.explode(F.array(length_class, length_class + 1)).alias("class"), "chain", "node")
+            .select(F.xxhash64("class", "chain").alias("place"), "node"))
+
+
+def similar_documents(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``doc_id`` and ``class_id``, the smallest ``doc_id`` reachable over pairs as alike as ``threshold``.
+
+    ``prints`` has one row for each document: ``doc_id`` and its fingerprint ``marks``.  Equal
+    fingerprints are compared once; all empty ones are one class.  At each place, every set is
+    first compared with the one that most documents have, which joins large groups of near
+    copies without looking at their pairs.  Only sets still in different classes are then
+    compared with each other.  A document without an id takes the class of its fingerprint, or
+    null where all documents with that fingerprint lack one.
+    """
+    sets = materialize(prints.groupBy("marks").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
+    known = sets.where("node is not null").select("node", "marks")
+    places = materialize(_meeting_places(known, threshold))
+    heads = (places.join(sets.select("node", "copies"), "node").groupBy("place")
+             .agg(F.max(F.struct("copies", -F.col("node"), "node"))["node"].alias("head"), F.count("*").alias("n")).where("n > 1"))
+    pairs = places.join(heads, "place").where("node != head").select("node", "head").distinct()
+    close = (pairs.join(known, "node").join(known.toDF("head", "head_marks"), "head")
+             .where(_alike(F.col("marks"), F.col("head_marks"), threshold)).select(F.col("head").alias("a"), F.col("node").alias("b")))
+    links = materialize(close)
+    members = places.join(heads.select("place"), "place").join(connected_components(links), "node", "left").select(
+        "place", "node", F.coalesce("component", "node").alias("class"))
+    mixed = members.groupBy("place").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    open_sets = materialize(members.join(mixed.select("place"), "place").join(known, "node"))
+    a, b, col = open_sets.alias("a"), open_sets.alias("b"), F.col
+    more = (a.join(b, (col("a.place") == col("b.place")) & (col("a.node") < col("b.node")) & (col("a.class") != col("b.class"))
+                   & _alike(col("a.marks"), col("b.marks"), threshold)).select(col("a.node").alias("a"), col("b.node").alias("b")))
+    classes = connected_components(links.unionByName(more))
+    found = sets.join(classes, "node", "left").select("marks", F.coalesce("component", "node").alias("class_id"))
+    return prints.join(found, "marks").select("doc_id", "class_id")
 
 
 def with_next_document(docs: DataFrame, columns: dict[str, Column], blocks: int) -> DataFrame:

@@ -247,13 +247,38 @@ def test_fingerprints(spark, docs, nothing):
     got = {r.doc_id: set(r.marks) for r in docs.select("doc_id", spotsigs.fingerprint(F.col("text")).alias("marks")).collect()}
     assert got[0] == got[1] and got[4] == got[5] == got[6] == set()
     pairs = spark.createDataFrame([([1, 2, 3], [2, 3, 4]), ([], []), ([1], list(range(30)))], "a array<long>, b array<long>")
-    assert [r[0] for r in pairs.select(spotsigs.likeness(F.col("a"), F.col("b"))).collect()] == [0.5, 1.0, 0.0]
+    assert [r[0] for r in pairs.select(spotsigs.likeness(F.col("a"), F.col("b"))).collect()] == [0.5, 1.0, 1 / 30]
     unique = docs.dropDuplicates(["doc_id"])
     following = spotsigs.with_next_document(unique, {"text": F.col("text")}, 4).collect()
     assert {r.doc_id: r.next.text for r in following} == {i: texts[(i + 1) % len(texts)] for i in range(len(texts))}
     assert spotsigs.with_next_document(nothing, {"text": F.col("text")}, 4).count() == 0
 
 
+def test_similar_documents_match_brute_force(spark):
+    draw = np.random.default_rng(12)
+    original = draw.choice(5000, 40, replace=False)
+    sets = [{int(x) for x in draw.choice(original, 40 - int(n), replace=False)} for n in draw.integers(0, 9, 60)]  # near copies
+    sets += [{int(x) for x in draw.choice(12, n, replace=False)} for n in draw.integers(1, 10, 120)]  # small sets of common chains
+    sets += [{int(x) for x in draw.choice(10**6, 30)} | {1, 2, 3} for _ in range(40)] + [set(), set(), set(range(4)), set(range(5))]
+    sets += sets[50:70]
+    for threshold in (0.8, 0.5):
+        best = list(range(len(sets)))
+        pairs = [(i, j) for i in best for j in range(i) if len(sets[i] & sets[j]) >= threshold * len(sets[i] | sets[j])]
+        changed = True
+        while changed:
+            changed = False
+            for i, j in pairs:
+                if best[i] != best[j]:
+                    best[i] = best[j] = min(best[i], best[j])
+                    changed = True
+        rows = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)] + [(None, [4, 7_000_000]), (None, sorted(sets[0]))],
+                                     "doc_id long, marks array<long>")
+        got = [(r.doc_id, r.class_id) for r in spotsigs.similar_documents(rows, threshold).collect()]
+        assert sorted((i, c) for i, c in got if i is not None) == list(enumerate(best))
+        assert sorted((c for i, c in got if i is None), key=str) == [best[0], None]
+    assert spotsigs.similar_documents(rows.limit(0)).count() == 0
+
+
 def test_forward_sums_all_segmentations():
     pieces = {p: i for i, p in enumerate(["▁", "▁a", "a", "b", "ab", "▁ab"], 2)}
     chances = np.array([[0, 1e-8, .3, .1, .2, .15, .05, .2]]).T
