@@ -73,9 +73,13 @@ def block_price_rows(node_blocks: DataFrame, price_feed: DataFrame, with_version
     """
     # The withdrawal total is summed per fetch, before the aggregation, so neither the
     # list nor unused columns travel through the shuffle.
-    fetches = block_ops.with_withdrawal_total(node_blocks)
+    return join_latest(block_ops.with_withdrawal_total(node_blocks), price_ops.parse_price_messages(price_feed), with_version)
+
+
+def join_latest(fetches: DataFrame, parsed: DataFrame, with_version: bool = False) -> DataFrame:
+    """:func:`block_price_rows` from fetches with their withdrawal total and parsed price messages."""
     latest_blocks = block_ops.latest_block_versions(fetches, columns=ENRICH_INPUT)
-    latest_prices = price_ops.latest_price_per_block(price_ops.parse_price_messages(price_feed))
+    latest_prices = price_ops.latest_price_per_block(parsed)
     joined = (latest_blocks
               .join(latest_prices.select(F.col("block").alias("number"), "price", "received_at", "msg_id"),
                     "number", "inner"))
