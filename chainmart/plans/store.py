@@ -167,6 +167,15 @@ class StoredTable:
             self._write(self.spark.read.parquet(stage).select(*self._stored_columns()), self.path)
         delete_dir(self.spark, stage)
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Write ``rows`` in place of all rows of the partitions that they fall in.
+
+        ``rows`` hold the partition column, and each partition whole in one task.  Nothing is staged:
+        the caller must be able to make the same rows again after a failure.
+        """
+        (rows.select(*self._stored_columns()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", "zstd").partitionBy(self.partition_by[0]).parquet(self.path))
+
     def _write(self, rows: DataFrame, path: str) -> None:
         """Write rows to ``path``, replacing only the partitions that they fall in."""
         writer = rows.write.mode("overwrite")

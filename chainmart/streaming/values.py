@@ -2,13 +2,13 @@
 
 A transaction is worth its amounts times the feed's price as of its block.  Both streams may bring
 rows in any order and however late, so a price update can change transactions stored long ago: those
-from its block up to the next update.  Each micro-batch stores its updates, then prices its own
-transactions and the stored ones in the block ranges that the updates reach, and merges what changed.
+from its block up to the next update.  Each micro-batch stores its updates and appends its transactions
+to those seen, then prices anew the block ranges that either reaches and replaces them in the ledger.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ VALUES = T.StructType([
     T.StructField("value_usd", T.DecimalType(32, 12)),
     T.StructField("fee_usd", T.DecimalType(32, 12)),
 ])
+SEEN = T.StructType([*VALUES.fields[:3], T.StructField("value", T.DecimalType(38, 0)), T.StructField("fee", T.DecimalType(38, 0)),
+                     T.StructField("block_range", T.IntegerType())])
 UPDATES = T.StructType([T.StructField("update_block", T.IntegerType()), T.StructField("answer", T.DecimalType(38, 0))])
 WEI, PRICE, PLACES = 18, 8, 12  # decimal places of ETH amounts, of feed answers and of the results
 
@@ -36,9 +38,8 @@ def _block_range(block: Column) -> Column:
 
 
 def value_table(spark: SparkSession, path: str) -> StoredTable:
-    """One row a transaction; the amounts in wei and the feed's answer are stored too, to price it again."""
-    return StoredTable(spark, path, VALUES, ["tx_hash"], partition_by=("block_range", _block_range(F.col("block_number"))),
-                       extra=("value", "fee", "answer"))
+    """The ledger: one row a transaction that has a price."""
+    return StoredTable(spark, path, VALUES, ["tx_hash"], partition_by=("block_range", _block_range(F.col("block_number"))))
 
 
 def update_table(spark: SparkSession, path: str) -> StoredTable:
@@ -62,30 +63,43 @@ def _reach(updates: DataFrame, known: DataFrame, last_range: int) -> list[int]:
     return [r[0] for r in spans.select(F.explode(F.sequence("first", "last"))).distinct().collect()]
 
 
-def price_batch(arrived: DataFrame, values: StoredTable, updates: StoredTable, token: str) -> None:
-    """Bring both tables up to date with one micro-batch.  A repeated batch changes nothing."""
-    arrived = arrived.persist()
-    new_updates = final_round_per_block(arrived.where("round_id is not null"))
-    updates.merge(new_updates, token=f"{token}-updates")
-    known = updates.read()
-    fee = F.col("gas_price").cast("decimal(20,0)") * F.col("receipt_gas_used").cast("decimal(18,0)")
-    rows = arrived.where("tx_hash is not null").dropDuplicates(["tx_hash"]).select(
-        "tx_hash", "block_number", "block_timestamp", "value", fee.cast("decimal(38,0)").alias("fee"), F.lit(None).cast("decimal(38,0)").alias("answer"), F.lit(True).alias("new"))
-    if values.exists():
-        stored = values.read_all()
-        reached = _reach(new_updates, known, stored.agg(F.max("block_range")).first()[0])
-        rows = rows.unionByName(stored.where(F.col("block_range").isin(reached)).join(rows, "tx_hash", "left_anti")
-                                .select(*rows.columns[:-1], F.lit(False).alias("new")))
+def _priced(seen: DataFrame, known: DataFrame, ranges: list[int]) -> DataFrame:
+    """The ledger rows of whole block ranges, from the transactions seen and the known updates.
+
+    Both are dealt by block range once; there copies are dropped and each transaction takes the last answer before it.
+    """
     events = known.select(F.col("update_block").alias("at"), F.col("answer").alias("event"))
-    as_of = latest_up_to(rows.select(F.col("block_number").alias("number")).distinct(), events).withColumnRenamed("number", "block_number")
-    changed = (rows.withColumnRenamed("answer", "old").join(as_of, "block_number").withColumnRenamed("event", "answer")
-               .where(F.col("new") | ~F.col("old").eqNullSafe(F.col("answer"))))
-    changed = changed.select("*", try_shift_down(F.col("answer"), PRICE, 24, 8).alias("price"), _in_usd(F.col("value")).alias("value_usd"),
-                             _in_usd(F.col("fee")).alias("fee_usd")).persist()  # a merge reads it more than once
+    starts = known.sparkSession.createDataFrame([(r * BLOCK_RANGE,) for r in ranges], "number int")
+    carried = latest_up_to(starts, events).select(F.col("number").alias("at"), F.col("event").alias("answer"))
+    updates = (events.withColumnRenamed("event", "answer").unionByName(carried).withColumn("block_range", _block_range(F.col("at")))
+               .where(F.col("block_range").isin(ranges)).withColumn("update_block", F.col("at")))
+    line = (seen.where(F.col("block_range").isin(ranges)).withColumn("at", F.col("block_number")).unionByName(updates, allowMissingColumns=True)
+            .repartition("block_range").dropDuplicates(["block_range", "tx_hash", "update_block"]))
+    # Updates have no tx_hash, so they sort before the transactions of their block.
+    so_far = Window.partitionBy("block_range").orderBy("at", "tx_hash").rowsBetween(Window.unboundedPreceding, 0)
+    rows = line.withColumn("answer", F.last("answer", ignorenulls=True).over(so_far)).where("tx_hash is not null and answer is not null")
+    return rows.select("*", try_shift_down(F.col("answer"), PRICE, 24, 8).alias("price"), _in_usd(F.col("value")).alias("value_usd"),
+                       _in_usd(F.col("fee")).alias("fee_usd"))
+
+
+def price_batch(arrived: DataFrame, seen_path: str, values: StoredTable, updates: StoredTable, token: str) -> None:
+    """Bring the tables up to date with one micro-batch.  A repeated batch changes nothing."""
+    spark, arrived = values.spark, arrived.persist()
     try:
-        values.merge(changed, token=token)
+        new_updates = final_round_per_block(arrived.where("round_id is not null"))
+        updates.merge(new_updates, token=f"{token}-updates")
+        fee = F.col("gas_price").cast("decimal(20,0)") * F.col("receipt_gas_used").cast("decimal(18,0)")
+        new = arrived.where("tx_hash is not null and block_number is not null").select(
+            *SEEN.names[:4], fee.cast("decimal(38,0)").alias("fee"), _block_range(F.col("block_number")).alias("block_range"))
+        new.write.mode("append").option("compression", "zstd").partitionBy("block_range").parquet(seen_path)
+        seen, known = spark.read.schema(SEEN).parquet(seen_path), updates.read()
+        last = seen.agg(F.max("block_range")).first()[0]
+        touched = {r[0] for r in new.select("block_range").distinct().collect()}
+        if last is not None:
+            touched |= set(_reach(new_updates, known, last))
+        if touched:
+            values.replace_partitions(_priced(seen, known, sorted(touched)))
     finally:
-        changed.unpersist()
         arrived.unpersist()
 
 
@@ -96,7 +110,7 @@ def run_value_stream(spark: SparkSession, tx_path: str, rounds_path: str, store:
     rounds = read_stream(spark, rounds_path, schemas.FEED_ROUNDS, files_per_trigger).select("round_id", "block", "answer")
     values, updates = value_table(spark, f"{store}/values"), update_table(spark, f"{store}/updates")
     query = (tx.unionByName(rounds, allowMissingColumns=True).writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda b, e: price_batch(b, values, updates, merge_token(spark, checkpoint, e)))
+             .foreachBatch(lambda b, e: price_batch(b, f"{store}/seen", values, updates, merge_token(spark, checkpoint, e)))
              .trigger(availableNow=True).start())
     run_to_end(query)
     return values.read().where("price is not null")

@@ -1,11 +1,12 @@
 """Transaction values equal one pass over all rows, whatever the order of arrival."""
 
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
 from chainmart.sources import tables as src
-from chainmart.streaming.values import run_value_stream
+from chainmart.streaming.values import SEEN, UPDATES, _priced, run_value_stream
 
 
 def _plain_values(transactions, rounds):
@@ -36,3 +37,13 @@ def test_values_do_not_depend_on_arrival(spark, base_dir, tmp_path, newest_first
         some_tx.coalesce(1).write.mode("append").parquet(f"{tmp_path}/tx")
         got = run_value_stream(spark, f"{tmp_path}/tx", f"{tmp_path}/rounds", f"{tmp_path}/store", f"{tmp_path}/checkpoint").collect()
     assert len(got) == len(want) and {r.tx_hash: tuple(r)[1:] for r in got} == want
+
+
+def test_a_batch_moves_each_transaction_once(spark, tmp_path):
+    at = datetime(2024, 1, 1)
+    seen = spark.createDataFrame([("t1", 5, at, Decimal(10 ** 18), None, 0), ("t1", 5, at, Decimal(10 ** 18), None, 0), ("t2", 100_001, at, None, None, 1)], SEEN)
+    known = spark.createDataFrame([(5, Decimal(2 * 10 ** 8))], UPDATES)
+    seen.write.parquet(f"{tmp_path}/seen")
+    rows = _priced(spark.read.schema(SEEN).parquet(f"{tmp_path}/seen"), known, [0, 1])
+    assert "hashpartitioning(tx_hash" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.tx_hash, r.price, r.value_usd) for r in rows.collect()) == [("t1", 2, 2), ("t2", 2, None)]
