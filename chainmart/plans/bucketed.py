@@ -23,9 +23,13 @@ from chainmart.sources import tables as src
 BUCKETS = 32
 
 
+def _table_name(path: str) -> str:
+    return f"bucketed_{hashlib.md5(path.encode()).hexdigest()}"
+
+
 def _registered(spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int) -> str:
     """The name under which this session knows the bucketed table in ``path``, new or stored earlier."""
-    name = f"bucketed_{hashlib.md5(path.encode()).hexdigest()}"
+    name = _table_name(path)
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
               f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'")
@@ -43,6 +47,11 @@ def add_to_buckets(rows: DataFrame, path: str, key: str, buckets: int = BUCKETS)
     return spark.table(name)
 
 
+def forget_buckets(spark: SparkSession, path: str) -> None:
+    """Take the table in ``path`` out of the session's catalog; its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {_table_name(path)}")
+
+
 def add_inputs(node_blocks: DataFrame, price_feed: DataFrame, store: str, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
     """Add block fetches and price messages to the tables in ``store``; both tables, whole.
 

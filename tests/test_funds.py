@@ -2,7 +2,7 @@
 
 from itertools import groupby
 
-from chainmart.operators.funds import trace_funds, value_transfers
+from chainmart.operators.funds import trace_funds, unfollowed, value_transfers
 from chainmart.plans import batch
 from chainmart.sources import tables as src
 
@@ -32,3 +32,11 @@ def test_only_later_transfers_carry_funds(spark):
                                "from_address string, to_address string, block_number int, transaction_index int, value int, receipt_status int, tx_hash string")
     assert sorted((r.address, r.tx_hash) for r in trace_funds(value_transfers(tx), "A").collect()) == [("b", "t1"), ("d", "t2")]
     assert trace_funds(value_transfers(tx), "nobody").collect() == []
+
+
+def test_an_earlier_arrival_follows_only_what_was_not_followed(spark):
+    # B pays at places 1 to 5; its arrival moves from 3 to 1. C is reached for the first time.
+    place = "struct<block_number: int, transaction_index: int, tx_hash: string>"
+    transfers = spark.createDataFrame([("B", f"r{n}", (n, 0, f"t{n}")) for n in range(1, 6)] + [("C", "r6", (6, 0, "t6"))], f"sender string, receiver string, place {place}")
+    new = spark.createDataFrame([("B", (1, 0, "x"), (3, 0, "y")), ("C", (5, 0, "z"), None)], f"address string, place {place}, known {place}")
+    assert sorted(r.receiver for r in unfollowed(transfers, new).collect()) == ["r2", "r3", "r6"]
