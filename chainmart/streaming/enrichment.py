@@ -21,7 +21,7 @@ from chainmart.operators import blocks as block_ops
 from chainmart.operators import prices as price_ops
 from chainmart.plans.store import StoredTable
 from chainmart.plans.tables import ENRICH_INPUT, SOURCE_VERSION, block_price_table, source_version
-from chainmart.streaming.sources import merge_token, read_stream, run_to_end
+from chainmart.streaming.sources import merge_token, read_stream, run_to_end, start_stateful
 
 
 def valid_prices(feed: DataFrame) -> DataFrame:
@@ -92,9 +92,9 @@ def start_block_price_stream(spark: SparkSession, blocks_path: str, prices_path:
             return writer.trigger(processingTime=processing_time)
         return writer.trigger(availableNow=True) if available_now else writer
 
-    joined = trigger(latest_pairs(narrow_blocks(blocks), valid_prices(feed)).writeStream.outputMode("update")
-                     .option("checkpointLocation", f"{checkpoint}/join")
-                     .foreachBatch(upsert)).start()
+    joined = start_stateful(spark, trigger(latest_pairs(narrow_blocks(blocks), valid_prices(feed)).writeStream
+                                           .outputMode("update").option("checkpointLocation", f"{checkpoint}/join")
+                                           .foreachBatch(upsert)))
     rejected = trigger(price_ops.reject_invalid_messages(feed).writeStream.format("parquet")
                        .option("checkpointLocation", f"{checkpoint}/rejects")
                        .outputMode("append")).start(rejects)
@@ -117,9 +117,9 @@ def run_stream_join(spark: SparkSession, blocks_path: str, prices_path: str, sin
     blocks = read_stream(spark, blocks_path, schemas.NODE_BLOCKS, files_per_trigger)
     feed = read_stream(spark, prices_path, schemas.PRICE_FEED, files_per_trigger)
     pairs = block_price_pairs(blocks, feed).select("fetch_id", "msg_id", "number", "price")
-    query = (pairs.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
-    run_to_end(query)
+    writer = (pairs.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    run_to_end(start_stateful(spark, writer, sink))
     return spark.read.parquet(sink)
 
 

@@ -18,7 +18,7 @@ from chainmart.session import new_run_dir
 from chainmart.sources import tables as src
 from chainmart.sources.messages import Topic, keyed_messages
 from chainmart.streaming.enrichment import latest_pairs, upsert_pairs, valid_prices
-from chainmart.streaming.sources import merge_token, run_to_end
+from chainmart.streaming.sources import merge_token, run_to_end, start_stateful
 
 
 def decode_blocks(topic: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def run_message_stream(spark: SparkSession, blocks: Topic, prices: Topic, store:
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         upsert_pairs(table, batch, merge_token(spark, f"{checkpoint}/join", epoch_id))
 
-    joined = (latest_pairs(decode_blocks(blocks.read_stream(spark)), valid_prices(feed)).writeStream.outputMode("update")
-              .option("checkpointLocation", f"{checkpoint}/join").trigger(availableNow=True).foreachBatch(upsert).start())
+    joined = start_stateful(spark, latest_pairs(decode_blocks(blocks.read_stream(spark)), valid_prices(feed)).writeStream.outputMode("update")
+                            .option("checkpointLocation", f"{checkpoint}/join").trigger(availableNow=True).foreachBatch(upsert))
     rejected = (price_ops.reject_invalid_messages(feed).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/rejects")
                 .trigger(availableNow=True).start(rejects))
     for query in (joined, rejected):

@@ -121,6 +121,22 @@ def test_refetches_add_no_state(spark, tmp_path):
     assert [sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress][-1] == 1
 
 
+def test_state_is_kept_in_few_partitions(spark, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    _land(_block(spark, 1, 1), f"{tmp_path}/blocks")
+    _land(_price(spark, 1, 1), f"{tmp_path}/prices")
+    spark.conf.set(setting, "50")
+    try:
+        enrichment.run_stream_join(spark, f"{tmp_path}/blocks", f"{tmp_path}/prices", f"{tmp_path}/pairs", f"{tmp_path}/join")
+        assert spark.conf.get(setting) == "50"
+    finally:
+        spark.conf.set(setting, before)
+    for checkpoint in ("join",):
+        partitions = [p for p in (tmp_path / checkpoint / "state/0").iterdir() if p.name.isdigit()]
+        assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_minute_stream_appends_a_batch_as_it_came(spark, base_dir, tmp_path):
     day = src.chain_transactions(spark, base_dir).where("date(block_timestamp) = '2024-01-05'")
     for _ in range(2):  # the second batch repeats the first
