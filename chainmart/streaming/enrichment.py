@@ -143,8 +143,7 @@ def run_bounded_block_price_stream(spark: SparkSession, blocks_path: str, prices
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         upsert_pairs(table, batch, merge_token(spark, checkpoint, epoch_id))
 
-    query = (blocks.join(prices, cond, "inner").writeStream
-             .option("checkpointLocation", checkpoint).foreachBatch(upsert)
-             .trigger(availableNow=True).start())
-    run_to_end(query)
+    writer = (blocks.join(prices, cond, "inner").writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(upsert).trigger(availableNow=True))
+    run_to_end(start_stateful(spark, writer))
     return table.read()

@@ -129,10 +129,12 @@ def test_state_is_kept_in_few_partitions(spark, tmp_path):
     spark.conf.set(setting, "50")
     try:
         enrichment.run_stream_join(spark, f"{tmp_path}/blocks", f"{tmp_path}/prices", f"{tmp_path}/pairs", f"{tmp_path}/join")
+        enrichment.run_bounded_block_price_stream(spark, f"{tmp_path}/blocks", f"{tmp_path}/prices", f"{tmp_path}/stored",
+                                                  f"{tmp_path}/bounded")
         assert spark.conf.get(setting) == "50"
     finally:
         spark.conf.set(setting, before)
-    for checkpoint in ("join",):
+    for checkpoint in ("join", "bounded"):
         partitions = [p for p in (tmp_path / checkpoint / "state/0").iterdir() if p.name.isdigit()]
         assert len(partitions) == spark.sparkContext.defaultParallelism
 
