@@ -58,7 +58,10 @@ def _alike(a: Column, b: Column, threshold: float) -> Column:
 
 
 def candidate_bands(lines: DataFrame, seed: int = 11) -> DataFrame:
-    """``band`` and ``line_id`` of every band that different lines share.
+    """``band``, ``line_id`` and ``members`` of every band that different lines share.
+
+    ``members`` is a hash of the band's lines: near copies mostly meet in several bands, which
+    then hold the same lines.
 
     The signature's i-th value is the smallest shingle hash after flipping the bits of a fixed
     random mask, so one hash serves all of them.
@@ -80,7 +83,15 @@ def candidate_bands(lines: DataFrame, seed: int = 11) -> DataFrame:
     same = W.partitionBy("band")
     return (signature.select("line_id", F.explode(bands).alias("band"))
             .withColumn("several", F.min("line_id").over(same) != F.max("line_id").over(same))
-            .where("several").select("band", "line_id"))
+            .withColumn("members", F.bit_xor(F.xxhash64("line_id")).over(same))
+            .where("several").select("band", "line_id", "members"))
+
+
+def _merge_equal_bands(bands: DataFrame) -> DataFrame:
+    """``band`` and ``line_id``, with bands of the same lines merged into one that keeps the lowest of their numbers."""
+    number = F.min(F.col("band").bitwiseAND(F.lit(BANDS - 1)))
+    return (bands.repartition("line_id").groupBy("line_id", "members").agg(number.alias("number"))
+            .select(F.col("members").bitwiseAND(F.lit(-BANDS)).bitwiseOR(F.col("number")).alias("band"), "line_id"))
 
 
 def _lines_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
@@ -111,7 +122,8 @@ def near_equal_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     bands = materialize(candidate_bands(lines))
     texts = materialize(_lines_of(lines, bands.select("line_id").distinct()))
     heaviest = F.max(F.struct("weight", "line_id")).over(W.partitionBy("band"))["line_id"]
-    shared = materialize(bands.join(texts.select("line_id", "weight"), "line_id").select("band", "line_id", heaviest.alias("head")))
+    shared = materialize(_merge_equal_bands(bands).join(texts.select("line_id", "weight"), "line_id")
+                         .select("band", "line_id", heaviest.alias("head")))
     heads = texts.select(F.col("line_id").alias("head"), F.col("line").alias("head_line"))
     sets = F.struct(_shingles(F.col("line")).alias("a"), _shingles(F.col("head_line")).alias("b"))
     first = materialize(shared.where("line_id != head").select("head", "line_id").distinct()
@@ -138,8 +150,12 @@ def near_equal_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     links = a.join(b, (col("a.band") == col("b.band")) & (col("a.component") != col("b.component"))
                    & (~col("b.apart") | (col("a.line_id") < col("b.line_id")))
                    & ~met_before & _alike(col("a.set"), col("b.set"), threshold))
-    second = materialize(links.select(col("a.line_id").alias("a"), col("b.line_id").alias("b")))
-    return found if second.isEmpty() else connected_components(first.unionByName(second))
+    second = materialize(links.select(col("a.component").alias("a"), col("b.component").alias("b")).distinct())
+    if second.isEmpty():
+        return found
+    merged = connected_components(second)  # components are named by their smallest line, which has no row of its own
+    return found.join(merged.toDF("component", "top"), "component", "left").select(
+        "node", F.coalesce("top", "component").alias("component")).unionByName(merged)
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, count_col: str | None = None) -> DataFrame:

@@ -164,6 +164,15 @@ def test_repeated_lines(docs, nothing):
     assert line_dedup.deduplicate_lines(nothing).count() == 0
 
 
+def test_lines_that_meet_often_are_compared_once(spark):
+    line = prose(7, 60)
+    lines = spark.createDataFrame([(1, line), (2, line + "."), (3, prose(8, 60))], "line_id long, line string")
+    bands = line_dedup.candidate_bands(lines)
+    assert bands.where("line_id = 1").count() > 1
+    merged = line_dedup._merge_equal_bands(bands).collect()
+    assert sorted(r.line_id for r in merged) == [1, 2] and len({r.band for r in merged}) == 1
+
+
 def test_mix_reaches_targets(spark, nothing):
     draw = np.random.default_rng(2)
     sizes = [(k, " ".join(["w"] * int(n)), ("b", "a", "c", None)[min(3, int(draw.integers(0, 6)))])
